@@ -28,8 +28,10 @@ from brewlake.operators.aggregates import (
 )
 from brewlake.operators.cleaning import (
     add_audit_columns,
+    drop_columns_containing,
+    empty_to_null,
     fill_defaults,
-    sanitize,
+    latest_per_key,
     select_renamed,
     title_case_columns,
     trim_columns,
@@ -54,24 +56,40 @@ def bronze(records: DataFrame, at: _dt.datetime | None = None) -> DataFrame:
     return add_audit_columns(records.select(*S.SOURCE_COLUMNS), at)
 
 
-def silver(df: DataFrame, keys: str | Sequence[str] = "id", at: _dt.datetime | None = None) -> DataFrame:
-    """Clean layer: newest row per raw key, '' to NULL, placeholder labels for
-    missing values, text stripped (and title-cased for names, cities, states,
-    countries and types), columns renamed, stamped with ``at``.
+def clean_rows(df: DataFrame, at: _dt.datetime | None = None, blank_country_as_null: bool = True) -> DataFrame:
+    """Clean already deduplicated raw rows: file-metadata columns dropped,
+    '' to NULL, placeholder labels for missing values, text stripped (and
+    title-cased for names, cities, states, countries and types), columns
+    renamed, stamped with ``at``.
 
-    A country that cleaning leaves as '' (only spaces in the raw value) is
-    NULL, which is how the stored partition value reads back."""
+    With ``blank_country_as_null`` a country that cleaning leaves '' (only
+    spaces in the raw value) becomes NULL, which is how the stored partition
+    value reads back, so stored and unstored silver give the same reports."""
     out = (
-        df.transform(sanitize, keys=keys)
+        df.transform(drop_columns_containing, text="_file_")
+        .transform(empty_to_null)
         .transform(fill_defaults, S.DEFAULTS)
         .transform(title_case_columns, S.TITLE_CASE_COLUMNS)
         .transform(trim_columns, S.TRIM_COLUMNS)
         .transform(select_renamed, S.SILVER_RENAMES)
-        .withColumn("COUNTRY_NAME", F.nullif(F.col("COUNTRY_NAME"), F.lit("")))
     )
+    if blank_country_as_null:
+        out = out.withColumn("COUNTRY_NAME", F.nullif(F.col("COUNTRY_NAME"), F.lit("")))
     return add_audit_columns(out, at)
 
 
+def cleaned_listings(df: DataFrame, keys: str | Sequence[str] = "id", at: _dt.datetime | None = None) -> DataFrame:
+    """The clean layer before storage, where a country left blank by
+    cleaning is still ''."""
+    return clean_rows(latest_per_key(df, keys=keys), at, blank_country_as_null=False)
+
+
+def silver(df: DataFrame, keys: str | Sequence[str] = "id", at: _dt.datetime | None = None) -> DataFrame:
+    """Clean layer: one row per raw key (the newest version, ties broken on
+    the other columns), cleaned by :func:`clean_rows`."""
+    return clean_rows(latest_per_key(df, keys=keys), at)
+
+
 def count_by_type_and_location(silver_df: DataFrame) -> DataFrame:
     """Listings (non-NULL ids) per type, city, state or province and country,
     largest first; NULL is a group value and case matters."""

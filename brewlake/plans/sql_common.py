@@ -48,7 +48,7 @@ def newest_rows_sql(source: str = "brewery_raw", keys: tuple[str, ...] = ("id",)
     )
 
 
-def silver_select_sql(source: str, at_sql: str = RUN_AT_SQL) -> str:
+def silver_select_sql(source: str, at_sql: str = RUN_AT_SQL, blank_country_as_null: bool = True) -> str:
     """Clean-layer columns computed from deduplicated raw rows in ``source``."""
 
     def n(c: str) -> str:
@@ -62,6 +62,9 @@ def silver_select_sql(source: str, at_sql: str = RUN_AT_SQL) -> str:
         e = n(c) if default is None else f"coalesce({n(c)}, '{default}')"
         return strip_sql(e)
 
+    country = tc("country", "Unknown Country")
+    if blank_country_as_null:
+        country = f"nullif({country}, '')"
     return f"""SELECT
   {n('id')} AS BREWERY_ID,
   {tc('name', 'Unknown Brewery')} AS BREWERY_NAME,
@@ -72,7 +75,7 @@ def silver_select_sql(source: str, at_sql: str = RUN_AT_SQL) -> str:
   {tc('city', 'Unknown City')} AS CITY_NAME,
   {n('state_province')} AS STATE_PROVINCE,
   {st('postal_code')} AS POSTAL_CODE,
-  nullif({tc('country', 'Unknown Country')}, '') AS COUNTRY_NAME,
+  {country} AS COUNTRY_NAME,
   {n('longitude')} AS GEO_LONGITUDE,
   {n('latitude')} AS GEO_LATITUDE,
   {n('phone')} AS CONTACT_PHONE,

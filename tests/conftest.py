@@ -3,6 +3,7 @@ DuckDB connection over the same tables."""
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -66,6 +67,8 @@ def normalized(df: pd.DataFrame) -> list[tuple]:
                 out.append(None)
             elif isinstance(v, float):
                 out.append(int(v) if v.is_integer() else round(v, 6))
+            elif isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+                out.append(pd.Timestamp(v).tz_localize("UTC"))
             elif hasattr(v, "item") and not isinstance(v, (str, bytes)):
                 out.append(v.item())
             else:
