@@ -16,6 +16,7 @@ MODULES = [
     "brewlake.plans.reports",
     "brewlake.plans.quality",
     "brewlake.plans.history",
+    "brewlake.plans.refresh",
     "brewlake.plans.geo",
     "brewlake.plans.entities",
     "brewlake.plans.matching",
