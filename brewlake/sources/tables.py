@@ -77,19 +77,29 @@ def committed_versions(spark: SparkSession, spec: TableSpec) -> list[str]:
     return sorted(names)
 
 
-def current_location(spark: SparkSession, spec: TableSpec) -> str | None:
-    """Folder of the table's current snapshot, or None if there is none."""
-    if spec.format == "delta":
-        return spec.path
-    versions = committed_versions(spark, spec)
-    if not versions:
-        return None
-    return f"{spec.path.rstrip('/')}/{SNAPSHOTS_DIR}/{versions[-1]}"
+def version_tag(version: str) -> str | None:
+    """The tag a snapshot version was written with, if any."""
+    parts = version.split("-", 2)
+    return parts[2] if len(parts) == 3 else None
 
 
-def stored_schema(spark: SparkSession, spec: TableSpec) -> T.StructType | None:
-    """Schema recorded with the current snapshot, in the order it was written."""
-    loc = current_location(spark, spec)
+def current_location(spark: SparkSession, spec: TableSpec, version: str | None = None) -> str | None:
+    """Folder of the table's current snapshot (or of ``version``), or None
+    if there is none."""
+    if spec.format == "delta":
+        return spec.path
+    if version is None:
+        versions = committed_versions(spark, spec)
+        if not versions:
+            return None
+        version = versions[-1]
+    return f"{spec.path.rstrip('/')}/{SNAPSHOTS_DIR}/{version}"
+
+
+def stored_schema(spark: SparkSession, spec: TableSpec, version: str | None = None) -> T.StructType | None:
+    """Schema recorded with the current snapshot (or ``version``), in the
+    order it was written."""
+    loc = current_location(spark, spec, version)
     if loc is None:
         return None
     if spec.format == "delta":
@@ -114,16 +124,17 @@ def _commit(spark: SparkSession, location: str, schema: T.StructType, partition_
         out.close()
 
 
-def read_layer(spark: SparkSession, spec: TableSpec) -> DataFrame:
-    """Scan the whole current table with its recorded schema and column order.
+def read_layer(spark: SparkSession, spec: TableSpec, version: str | None = None) -> DataFrame:
+    """Scan the whole current table (or an earlier committed ``version``)
+    with its recorded schema and column order.
 
     Partition values are read as the recorded types (strings stay strings, so
     ``'01'`` stays ``'01'``); a partition value stored as ``''`` reads back as
     NULL."""
-    loc = current_location(spark, spec)
+    loc = current_location(spark, spec, version)
     if loc is None:
         raise NoCommittedTableError(f"table {spec.name} has no committed data at {spec.path}")
-    schema = stored_schema(spark, spec) or spec.schema
+    schema = stored_schema(spark, spec, version) or spec.schema
     reader = spark.read.format(spec.format)
     if schema is not None and spec.format != "delta":
         reader = reader.schema(schema)

@@ -17,6 +17,7 @@ MODULES = [
     "brewlake.plans.quality",
     "brewlake.plans.history",
     "brewlake.plans.refresh",
+    "brewlake.streaming.jobs",
     "brewlake.plans.geo",
     "brewlake.plans.entities",
     "brewlake.plans.matching",
