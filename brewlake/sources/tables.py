@@ -64,17 +64,13 @@ def _same_schema(a: T.StructType, b: T.StructType) -> bool:
 
 
 def committed_versions(spark: SparkSession, spec: TableSpec) -> list[str]:
-    """Committed snapshot versions of a table, oldest first."""
-    fs, root, jvm = _hadoop(spark, f"{spec.path.rstrip('/')}/{SNAPSHOTS_DIR}")
-    if not fs.exists(root):
+    """Committed snapshot versions of a table, oldest first (one listing
+    call: the commit files of all snapshots)."""
+    fs, pattern, _ = _hadoop(spark, f"{spec.path.rstrip('/')}/{SNAPSHOTS_DIR}/*/{COMMIT_FILE}")
+    found = fs.globStatus(pattern)
+    if found is None:
         return []
-    names = []
-    for st in fs.listStatus(root):
-        if st.isDirectory():
-            p = st.getPath()
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(p, COMMIT_FILE)):
-                names.append(p.getName())
-    return sorted(names)
+    return sorted(st.getPath().getParent().getName() for st in found)
 
 
 def version_tag(version: str) -> str | None:
@@ -179,6 +175,11 @@ def _write(
     return location
 
 
+def version_of(location: str) -> str:
+    """The snapshot version named by a location returned from a write."""
+    return location.rstrip("/").rsplit("/", 1)[-1]
+
+
 def write_replace_schema(df: DataFrame, spec: TableSpec, tag: str | None = None) -> str:
     """Replace the table's rows and schema. Returns the new location."""
     return _write(df.sparkSession, df, spec, overwrite_schema=True, tag=tag)
