@@ -211,11 +211,11 @@ def run_bronze(pages: DataFrame, spec: TableSpec, at: _dt.datetime | None = None
     from pyspark.sql import Observation
 
     spark = pages.sparkSession
-    outcomes = P.page_outcomes(pages)
+    outcomes = P.decoded_outcomes(pages)
     verdict = P.run_outcomes(outcomes)
     if verdict.where("accepted").limit(1).count() == 0:
         raise P.FetchError("no fetch run is complete; bronze is left as it was")
-    rows = bronze(P.bronze_records(pages, at), at)
+    rows = bronze(P.accepted_records(outcomes, at), at)
     obs = Observation("bronze_rows")
     write_replace_schema(rows.observe(obs, F.count(F.lit(1)).alias("rows")), spec)
     register_table(spark, spec)
