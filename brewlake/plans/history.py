@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from brewlake import schema as S
 from brewlake.functions.text import blank_to_null, clean_country, clean_label, load_date, title_case
+from brewlake.functions.time import utc_date, utc_month_start
 from brewlake.operators.aggregates import rate_by
 from brewlake.operators.cleaning import default_tie_break, latest_per_key
 from brewlake.plans import layers as L
@@ -145,7 +146,7 @@ FROM brewery_raw WHERE id IS NOT NULL GROUP BY id"""
 def daily_changes(raw: DataFrame) -> DataFrame:
     """Per UTC day: listings seen for the first time, changed since their
     previous day's version, or unchanged."""
-    df = _dated(raw).withColumn("__day", F.to_date("DT_CREATED"))
+    df = _dated(raw).withColumn("__day", utc_date("DT_CREATED"))
     tie = default_tie_break(df.drop("__day"), ["id"], "DT_CREATED")
     day_versions = latest_per_key(df, keys=["id", "__day"], tie_break=tie)
     w = Window.partitionBy("id").orderBy("__day")
@@ -227,7 +228,7 @@ def closures(raw: DataFrame) -> DataFrame:
     )
     return (
         flagged.where("__closure")
-        .groupBy(F.trunc(F.to_date("DT_CREATED"), "month").alias("month"), "COUNTRY_NAME")
+        .groupBy(utc_month_start("DT_CREATED").alias("month"), "COUNTRY_NAME")
         .agg(F.count(F.lit(1)).alias("closures"))
     )
 
@@ -316,7 +317,7 @@ def month_end_snapshots(raw: DataFrame, year: int = 2024) -> DataFrame:
     listing's next month with rows. A listing has at most twelve such rows."""
     start = _dt.datetime(year, 1, 1, tzinfo=_dt.timezone.utc)
     end = _dt.datetime(year + 1, 1, 1, tzinfo=_dt.timezone.utc)
-    month = F.when(F.col("DT_CREATED") < F.lit(start), F.lit(0)).otherwise(F.month(F.to_date("DT_CREATED")))
+    month = F.when(F.col("DT_CREATED") < F.lit(start), F.lit(0)).otherwise(F.month(utc_date("DT_CREATED")))
     df = raw.where(F.col("DT_CREATED") < F.lit(end)).withColumn("__m", month)
     tie = default_tie_break(df.drop("__m"), ["id"], "DT_CREATED")
     monthly = latest_per_key(df, keys=["id", "__m"], tie_break=tie)

@@ -104,16 +104,8 @@ def _closed(keys: Sequence[str]):
 
 def closed_share_by(silver_df: DataFrame, keys: Sequence[str], single_pass: bool = True) -> DataFrame:
     """Closed listings, all listings and the percentage closed per group."""
-    op = rate_by if single_pass else rate_by_join
-    res = op(
-        silver_df,
-        keys,
-        _closed(keys),
-        "BREWERY_ID",
-        "CLOSED_BREWERIES",
-        "TOTAL_BREWERIES",
-        "PERCENTAGE_CLOSED",
-    )
+    args = (silver_df, keys, _closed(keys), "BREWERY_ID", "CLOSED_BREWERIES", "TOTAL_BREWERIES", "PERCENTAGE_CLOSED")
+    res = rate_by(*args) if single_pass else rate_by_join(*args, subset_first=True)
     res = res.select(*keys, "CLOSED_BREWERIES", "TOTAL_BREWERIES", "PERCENTAGE_CLOSED")
     return sort_by_metric(res, "PERCENTAGE_CLOSED", keys)
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from brewlake import schema as S
 from brewlake.functions.geo import parse_decimal, valid_coordinates
 from brewlake.functions.text import clean_label, load_date
+from brewlake.functions.time import utc_date
 from brewlake.operators.aggregates import broadcast_if_small
 from brewlake.plans import layers as L
 from brewlake.plans.reports import RUN_AT, silver_from
@@ -93,7 +94,7 @@ def load_stats(raw: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("row_count"),
             F.count_distinct("id").alias("distinct_ids"),
             F.count(F.when(F.col("id").isNull() | (F.col("id") == ""), 1)).alias("bad_ids"),
-            F.count(F.when(F.to_date("DT_CREATED") < F.col("load_date"), 1)).alias("late_rows"),
+            F.count(F.when(utc_date("DT_CREATED") < F.col("load_date"), 1)).alias("late_rows"),
             F.count(F.when(F.col("DT_CREATED").isNull(), 1)).alias("undated_rows"),
         )
     )

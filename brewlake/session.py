@@ -26,7 +26,7 @@ SESSION_DEFAULTS = {
 def build_session(master: str | None = None, app_name: str = "brewlake", **conf: str) -> SparkSession:
     """A session with :data:`SESSION_DEFAULTS` plus ``conf`` (use dots in keys
     via a dict: ``build_session(**{"spark.sql.shuffle.partitions": "8"})``)."""
-    b = SparkSession.builder.appName(app_name)
+    b = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
     if master:
         b = b.master(master)
     for k, v in {**SESSION_DEFAULTS, **conf}.items():
