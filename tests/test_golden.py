@@ -15,6 +15,7 @@ def _day(d):
     return None if d is None else dt.datetime(2024, 1, d, tzinfo=dt.timezone.utc)
 
 
+# Made-up listings for the test.
 # (id, name, brewery_type, city, state_province, country, phone, website_url, day); other fields NULL.
 FIXTURE = [
     ("a", "old name", "micro", "austin", "Texas", "united states", "1", "w", 1),

@@ -7,7 +7,6 @@ import datetime as dt
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from brewlake import schema as S
 from brewlake.plans import layers as L
@@ -79,6 +78,7 @@ def test_register_table_for_sql(spark):
 
 
 def test_blank_country_reads_back_null_whether_or_not_stored(spark):
+    # Made-up listing for the test.
     t = dt.datetime(2024, 1, 1)
     row = {c: None for c in S.SOURCE_COLUMNS}
     row.update(id="x", brewery_type="closed", country=" ")
@@ -122,4 +122,3 @@ def test_refresh_twice_with_same_stamp_gives_equal_tables(spark, data_root):
         x, y = read_layer(spark, a), read_layer(spark, b)
         assert x.exceptAll(y).count() == 0 and y.exceptAll(x).count() == 0
     assert spark.sql("SELECT count(*) FROM SILVER_BREWERY").collect()[0][0] == c1["SILVER_BREWERY"]
-    assert F is not None
