@@ -40,8 +40,6 @@ def brewery_density_grid(spark: SparkSession, folder: str) -> DataFrame:
     return density_grid(eligible_points(silver_from(spark, folder)))
 
 
-_ELIGIBLE_SQL = COORDINATE_VALIDATION_SQL + " "
-
 _POINTS_SQL = f"""points AS (
   SELECT BREWERY_ID AS id, latitude, longitude FROM ({COORDINATE_VALIDATION_SQL})
   WHERE valid AND BREWERY_ID IS NOT NULL
