@@ -92,3 +92,49 @@ def test_latest_per_key_is_partial_before_shuffle(spark):
     )
     plan = latest_per_key(df)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_counting_and_join_operators(spark):
+    from brewlake.functions.metrics import zero_if_null
+    from brewlake.operators.aggregates import (
+        count_by,
+        count_where_by,
+        filter_all_present,
+        filter_equals,
+        left_join_subset,
+        right_join_totals,
+        row_count,
+        sort_by_metric,
+    )
+
+    # Made-up listings for the test.
+    df = spark.createDataFrame(
+        [("1", "US", "Closed", "w", "p"), ("2", "US", "closed", None, "p"), (None, "US", "Closed", "w", "p"),
+         ("3", None, "Closed", "w", "p"), ("4", "PE", "Micro", "w", None)],
+        "BREWERY_ID string, COUNTRY_NAME string, TYPE_OF_BREWERY string, WEBSITE string, CONTACT_PHONE string",
+    )
+    assert row_count(df).collect()[0][0] == 5
+    assert filter_equals(df, "TYPE_OF_BREWERY", "Closed").count() == 3
+    assert filter_all_present(df, ["WEBSITE", "CONTACT_PHONE"]).count() == 3
+    totals = count_by(df, ["COUNTRY_NAME"], "BREWERY_ID", "TOTAL")
+    closed = count_where_by(df, ["COUNTRY_NAME"], df["TYPE_OF_BREWERY"] == "Closed", "BREWERY_ID", "CLOSED")
+    assert {r[0]: r[1] for r in totals.collect()} == {"US": 2, None: 1, "PE": 1}
+    assert {r[0]: r[1] for r in closed.collect()} == {"US": 1, None: 1}
+    right = right_join_totals(closed, totals, ["COUNTRY_NAME"]).withColumn("CLOSED", zero_if_null("CLOSED"))
+    left = left_join_subset(totals, closed, ["COUNTRY_NAME"]).withColumn("CLOSED", zero_if_null("CLOSED"))
+    for joined in (right, left):
+        assert {r["COUNTRY_NAME"]: r["CLOSED"] for r in joined.collect()} == {"US": 1, None: 0, "PE": 0}
+    ordered = [r["COUNTRY_NAME"] for r in sort_by_metric(totals, "TOTAL", ["COUNTRY_NAME"]).collect()]
+    assert ordered == ["US", "PE", None]
+
+
+def test_parse_records_casts_to_declared_schema(spark):
+    from brewlake import schema as S
+    from brewlake.sources.pages import parse_records
+
+    # A made-up response body for the test.
+    body = '[{"id": "a", "latitude": 30.25, "extra": 1}, {"id": "b"}]'
+    pages = spark.createDataFrame([(1, 1, 2, 1, 200, body, None, "u")], S.PAGES_SCHEMA)
+    schema = T.StructType([T.StructField("id", T.StringType()), T.StructField("latitude", T.DoubleType())])
+    rows = [tuple(r) for r in parse_records(pages, schema).collect()]
+    assert rows == [(1, 1, 1, 1, "a", 30.25), (1, 1, 1, 2, "b", None)]
