@@ -75,16 +75,17 @@ SILVER_PARTITION_SIZES_SQL = with_silver(
 
 def layer_reconciliation(raw: DataFrame, silver_df: DataFrame) -> DataFrame:
     """One row counting what silver keeps and drops from the raw rows."""
-    raw_stats = raw.agg(
-        F.count(F.lit(1)).alias("raw_rows"),
-        F.count_distinct(F.struct(*[F.col(c) for c in raw.columns])).alias("__distinct_rows"),
-        F.count_distinct(F.struct("id")).alias("raw_keys"),
-    )
+    # Separate grouped counts instead of two distinct aggregates, which
+    # would expand every raw row once per distinct count; the key branch
+    # reads only the id column.
+    raw_rows = raw.agg(F.count(F.lit(1)).alias("raw_rows"))
+    distinct_rows = raw.distinct().agg(F.count(F.lit(1)).alias("__distinct_rows"))
+    raw_keys = raw.select("id").distinct().agg(F.count(F.lit(1)).alias("raw_keys"))
     silver_stats = silver_df.agg(
         F.count(F.lit(1)).alias("silver_rows"),
         F.count(F.when(F.col("BREWERY_ID").isNull(), 1)).alias("null_id_rows"),
     )
-    both = side_by_side(raw_stats, silver_stats)
+    both = side_by_side(raw_rows, distinct_rows, raw_keys, silver_stats)
     return both.select(
         "raw_rows",
         (F.col("raw_rows") - F.col("__distinct_rows")).alias("exact_copies"),

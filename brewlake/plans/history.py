@@ -118,17 +118,23 @@ SELECT id, valid_from, lead(valid_from) OVER (PARTITION BY id ORDER BY valid_fro
 
 
 def sightings(raw: DataFrame) -> DataFrame:
-    """Per non-NULL id: first and last stamp, loads, rows, arrival days."""
-    return (
+    """Per non-NULL id: first and last stamp, loads, rows, arrival days.
+
+    Rows are first reduced per (id, stamp) with their arrival days, which
+    a partial aggregate does on the map side; a listing then has at most one
+    row per load, so its arrival days can be merged without expanding the
+    raw rows once per distinct count."""
+    per_stamp = (
         raw.where(F.col("id").isNotNull())
-        .groupBy("id")
-        .agg(
-            F.min("DT_CREATED").alias("first_seen"),
-            F.max("DT_CREATED").alias("last_seen"),
-            F.count_distinct("DT_CREATED").alias("loads"),
-            F.count(F.lit(1)).alias("row_count"),
-            F.count_distinct(load_date("ingest_file_name")).alias("arrival_days"),
-        )
+        .groupBy("id", "DT_CREATED")
+        .agg(F.count(F.lit(1)).alias("__n"), F.collect_set(load_date("ingest_file_name")).alias("__days"))
+    )
+    return per_stamp.groupBy("id").agg(
+        F.min("DT_CREATED").alias("first_seen"),
+        F.max("DT_CREATED").alias("last_seen"),
+        F.count("DT_CREATED").alias("loads"),
+        F.sum("__n").alias("row_count"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("__days")))).cast("long").alias("arrival_days"),
     )
 
 
