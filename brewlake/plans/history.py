@@ -64,25 +64,34 @@ def _same_content(prev: dict[str, Column], cols: Sequence[str]) -> Column:
 def content_periods(raw: DataFrame) -> DataFrame:
     """Per listing, the periods during which its raw content stayed the
     same: consecutive versions with equal content (NULL equal to NULL) are
-    merged into one period."""
+    merged into one period.
+
+    All steps are windows over the listing's versions in stamp order, so
+    after the per-(id, stamp) dedup the data is partitioned by id once."""
     v = versions(raw)
     w = Window.partitionBy("id").orderBy("DT_CREATED")
     prev = {c: F.lag(c).over(w) for c in CONTENT_COLUMNS}
-    starts = v.withColumn(
-        "__start", F.when(F.lag("DT_CREATED").over(w).isNull(), True).otherwise(~_same_content(prev, CONTENT_COLUMNS))
-    )
-    numbered = starts.withColumn("__period", F.sum(F.col("__start").cast("int")).over(w))
-    periods = numbered.groupBy("id", "__period").agg(
-        F.min("DT_CREATED").alias("valid_from"),
-        F.count(F.lit(1)).alias("versions"),
-        *[F.min_by(c, "DT_CREATED").alias(c) for c in ["name", "brewery_type", "city", "country", "phone", "website_url"]],
+    first = F.lag("DT_CREATED").over(w).isNull()
+    marked = v.select(
+        "id",
+        "DT_CREATED",
+        "name",
+        "brewery_type",
+        "city",
+        "country",
+        "phone",
+        "website_url",
+        F.row_number().over(w).alias("__rn"),
+        F.count(F.lit(1)).over(Window.partitionBy("id")).alias("__total"),
+        (first | ~_same_content(prev, CONTENT_COLUMNS)).alias("__start"),
     )
-    w2 = Window.partitionBy("id").orderBy("valid_from")
-    return periods.select(
+    starts = marked.where("__start")
+    next_rn = F.lead("__rn").over(w)
+    return starts.select(
         "id",
-        "valid_from",
-        F.lead("valid_from").over(w2).alias("valid_to"),
-        "versions",
+        F.col("DT_CREATED").alias("valid_from"),
+        F.lead("DT_CREATED").over(w).alias("valid_to"),
+        (F.coalesce(next_rn, F.col("__total") + 1) - F.col("__rn")).cast("long").alias("versions"),
         "name",
         "brewery_type",
         "city",
