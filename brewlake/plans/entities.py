@@ -45,3 +45,6 @@ def listing_entity_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Clean listings grouped transitively by shared phone or address."""
     checkpoint_root(spark)
     return entity_groups(silver_from(spark, folder))
+
+
+BENCH_JOBS = ["listing_entity_groups"]

@@ -82,3 +82,6 @@ def stream_arrivals_by_day(
 STREAM_ARRIVALS_BY_DAY_SQL = """SELECT date_trunc('day', timezone('UTC', DT_CREATED)) AS window_start,
   count(*) AS row_count, count(DISTINCT id) AS distinct_ids
 FROM brewery_raw WHERE DT_CREATED IS NOT NULL GROUP BY 1"""
+
+
+BENCH_JOBS = ["stream_latest_listing", "stream_closed_share_by_country"]
