@@ -81,22 +81,14 @@ def approx_breweries_per_city_quantiles(spark: SparkSession, folder: str) -> Dat
     return city_count_quantiles(silver_from(spark, folder))
 
 
-def with_total(df: DataFrame, total: DataFrame) -> DataFrame:
-    """Attach the single row of a global aggregate to every row of ``df``
-    (a broadcast equi-join on a constant key; the broadcast side is one row)."""
-    return df.withColumn("__one", F.lit(1)).join(F.broadcast(total.withColumn("__one", F.lit(1))), "__one").drop("__one")
-
-
 def heavy_cities(silver_df: DataFrame, share: float = 0.005) -> DataFrame:
     """Cities (country, city) holding at least ``share`` of all listings
     with an id, with their listing counts."""
     ids = silver_df.where(F.col("BREWERY_ID").isNotNull())
     per_city = ids.groupBy("COUNTRY_NAME", "CITY_NAME").agg(F.count(F.lit(1)).alias("est_breweries"))
-    total = ids.agg(F.count(F.lit(1)).alias("__n"))
-    return (
-        with_total(per_city, total)
-        .where(F.col("est_breweries") >= F.lit(share) * F.col("__n"))
-        .select("COUNTRY_NAME", "CITY_NAME", "est_breweries")
+    total = ids.agg(F.count(F.lit(1))).scalar()
+    return per_city.where(F.col("est_breweries") >= F.lit(share) * total).select(
+        "COUNTRY_NAME", "CITY_NAME", "est_breweries"
     )
 
 

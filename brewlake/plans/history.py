@@ -387,3 +387,26 @@ FROM ({s}) GROUP BY COUNTRY_NAME"""
 CLOSURE_TREND_BY_MONTH_SQL = "\nUNION ALL\n".join(_month_end_sql(m) for m in range(1, 13))
 
 BENCH_JOBS = ["listing_history", "changes_by_load_day", "closure_trend_by_month", "silver_changes_between"]
+
+
+def stale(raw: DataFrame, days: int = 30) -> DataFrame:
+    """Listings whose newest stamp is more than ``days`` UTC days before the
+    newest stamp of the whole table: the directory no longer lists them,
+    although the clean layer still keeps their last version."""
+    per_id = raw.where(F.col("id").isNotNull()).groupBy("id").agg(F.max("DT_CREATED").alias("last_seen"))
+    newest = raw.agg(F.max("DT_CREATED")).scalar()
+    absent = F.datediff(utc_date(newest), utc_date("last_seen"))
+    return per_id.select("id", "last_seen", absent.alias("days_absent")).where(F.col("days_absent") > days)
+
+
+def stale_listings(spark: SparkSession, folder: str, days: int = 30) -> DataFrame:
+    """Listings absent from the loads of the last 30 days."""
+    return stale(raw_listings(spark, folder), days)
+
+
+STALE_LISTINGS_SQL = """WITH per AS (SELECT id, max(DT_CREATED) AS last_seen FROM brewery_raw WHERE id IS NOT NULL GROUP BY id),
+newest AS (SELECT max(DT_CREATED) AS m FROM brewery_raw)
+SELECT id, last_seen, CAST(date_diff('day', CAST(timezone('UTC', last_seen) AS DATE),
+                                     CAST(timezone('UTC', m) AS DATE)) AS INTEGER) AS days_absent
+FROM per, newest
+WHERE date_diff('day', CAST(timezone('UTC', last_seen) AS DATE), CAST(timezone('UTC', m) AS DATE)) > 30"""
