@@ -123,14 +123,14 @@ failures AS (
   FROM expected e LEFT JOIN outcomes o ON o.fetch_id = e.fetch_id AND o.page = e.page
   WHERE o.page IS NULL OR NOT o.good GROUP BY e.fetch_id
 ),
-verdict AS (
+run_status AS (
   SELECT l.fetch_id, CAST(l.end_page AS INTEGER) AS end_page, CAST(f.failed_page AS INTEGER) AS failed_page,
          l.end_page IS NOT NULL AND f.failed_page IS NULL AS accepted
   FROM limits l LEFT JOIN failures f USING (fetch_id)
 )"""
 
 BRONZE_FROM_PAGES_SQL = f"""WITH {_RESPONSES_SQL}, {_RUNS_SQL},
-kept AS (SELECT o.* FROM outcomes o JOIN verdict v USING (fetch_id)
+kept AS (SELECT o.* FROM outcomes o JOIN run_status v USING (fetch_id)
          WHERE v.accepted AND o.page >= 1 AND o.page < v.end_page)
 SELECT fetch_id, page, position, {", ".join(SOURCE_COLUMNS)},
   {RUN_AT_SQL} AS DT_CREATED, {RUN_AT_SQL} AS DT_UPDATED
@@ -150,7 +150,7 @@ SELECT fetch_id, page, position, {", ".join(SOURCE_COLUMNS)},
 FROM ({_RECORDS_SQL.format(source="kept")})"""
 
 FETCH_RUN_OUTCOME_SQL = f"""WITH {_RESPONSES_SQL}, {_RUNS_SQL},
-recs AS (SELECT o.fetch_id, sum(o.n_records) AS n FROM outcomes o JOIN verdict v USING (fetch_id)
+recs AS (SELECT o.fetch_id, sum(o.n_records) AS n FROM outcomes o JOIN run_status v USING (fetch_id)
          WHERE v.accepted AND o.page >= 1 AND o.page < v.end_page GROUP BY o.fetch_id),
 tries AS (SELECT fetch_id, count(*) AS responses,
                  count(DISTINCT page) FILTER (WHERE attempts > 1) AS retried_pages
@@ -159,7 +159,7 @@ tries AS (SELECT fetch_id, count(*) AS responses,
 SELECT v.fetch_id, v.accepted, v.end_page, v.failed_page,
   CAST(CASE WHEN v.accepted THEN coalesce(r.n, 0) ELSE 0 END AS BIGINT) AS records,
   t.responses, t.retried_pages
-FROM verdict v JOIN tries t USING (fetch_id) LEFT JOIN recs r USING (fetch_id)"""
+FROM run_status v JOIN tries t USING (fetch_id) LEFT JOIN recs r USING (fetch_id)"""
 
 PARSE_PAGE_RECORDS_SQL = f"""WITH {_RESPONSES_SQL}
 {_RECORDS_SQL.format(source="(SELECT * FROM decoded WHERE good)")}"""

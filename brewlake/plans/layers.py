@@ -204,8 +204,8 @@ def run_bronze(pages: DataFrame, spec: TableSpec, at: _dt.datetime | None = None
 
     spark = pages.sparkSession
     outcomes = P.decoded_outcomes(pages)
-    verdict = P.run_outcomes(outcomes)
-    if verdict.where("accepted").limit(1).count() == 0:
+    run_status = P.run_outcomes(outcomes)
+    if run_status.where("accepted").limit(1).count() == 0:
         raise P.FetchError("no fetch run is complete; bronze is left as it was")
     rows = bronze(P.accepted_records(outcomes, at), at)
     obs = Observation("bronze_rows")
