@@ -23,13 +23,37 @@ SESSION_DEFAULTS = {
 }
 
 
-def build_session(master: str | None = None, app_name: str = "brewlake", **conf: str) -> SparkSession:
-    """A session with :data:`SESSION_DEFAULTS` plus ``conf`` (use dots in keys
-    via a dict: ``build_session(**{"spark.sql.shuffle.partitions": "8"})``)."""
+_MB = 1 << 20
+
+
+def settings_for(input_bytes: int, target_partition_mb: int = 256) -> dict[str, str]:
+    """Shuffle and scan sizing for an input of ``input_bytes``: enough
+    initial shuffle partitions that each holds about ``target_partition_mb``
+    (adaptive execution then merges small ones and splits skewed ones), scan
+    splits of the same size, and skew thresholds relative to it. A 100 TB
+    input gets the upper bound of 100,000 shuffle partitions."""
+    target = target_partition_mb * _MB
+    partitions = max(200, min(100_000, -(-int(input_bytes) // target)))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": f"{target_partition_mb}m",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": f"{target_partition_mb}m",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": f"{4 * target_partition_mb}m",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    }
+
+
+def build_session(
+    master: str | None = None, app_name: str = "brewlake", input_bytes: int | None = None, **conf: str
+) -> SparkSession:
+    """A session with :data:`SESSION_DEFAULTS`, sizing for ``input_bytes``
+    when given (:func:`settings_for`), plus ``conf`` (use dots in keys via a
+    dict: ``build_session(**{"spark.sql.shuffle.partitions": "8"})``)."""
     b = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
     if master:
         b = b.master(master)
-    for k, v in {**SESSION_DEFAULTS, **conf}.items():
+    sizing = settings_for(input_bytes) if input_bytes else {}
+    for k, v in {**SESSION_DEFAULTS, **sizing, **conf}.items():
         b = b.config(k, v)
     spark = b.getOrCreate()
     apply_defaults(spark)

@@ -138,3 +138,12 @@ def test_parse_records_casts_to_declared_schema(spark):
     schema = T.StructType([T.StructField("id", T.StringType()), T.StructField("latitude", T.DoubleType())])
     rows = [tuple(r) for r in parse_records(pages, schema).collect()]
     assert rows == [(1, 1, 1, 1, "a", 30.25), (1, 1, 1, 2, "b", None)]
+
+
+def test_sizing_for_large_inputs():
+    from brewlake.session import settings_for
+
+    big = settings_for(100 * 2**40)
+    assert big["spark.sql.shuffle.partitions"] == "100000"
+    assert settings_for(10 * 2**30)["spark.sql.shuffle.partitions"] == "200"
+    assert settings_for(200 * 2**30)["spark.sql.shuffle.partitions"] == "800"
