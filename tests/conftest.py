@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime
 import math
+from collections import Counter
 import os
 import tempfile
 
@@ -80,7 +81,7 @@ def normalized(df: pd.DataFrame) -> list[tuple]:
 def assert_same_rows(spark_df, duck_df: pd.DataFrame) -> None:
     got = spark_df.toPandas()
     assert list(got.columns) == list(duck_df.columns)
-    a, b = normalized(got), normalized(duck_df)
-    missing = [r for r in b if r not in a][:5]
-    extra = [r for r in a if r not in b][:5]
-    assert len(a) == len(b) and not missing and not extra, f"missing={missing} extra={extra}"
+    a, b = Counter(normalized(got)), Counter(normalized(duck_df))
+    missing = list((b - a).elements())[:5]
+    extra = list((a - b).elements())[:5]
+    assert not missing and not extra, f"missing={missing} extra={extra}"
