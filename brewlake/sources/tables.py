@@ -140,6 +140,17 @@ def read_layer(spark: SparkSession, spec: TableSpec, version: str | None = None)
     return df
 
 
+def read_versions(spark: SparkSession, spec: TableSpec, versions: Sequence[str]) -> DataFrame:
+    """The union of several committed snapshots of a table that share one
+    schema (for tables kept as a base plus appended deltas)."""
+    if not versions:
+        raise NoCommittedTableError(f"no versions of {spec.name} given")
+    schema = stored_schema(spark, spec, versions[0]) or spec.schema
+    paths = [current_location(spark, spec, v) for v in versions]
+    df = spark.read.format(spec.format).schema(schema).load(paths)
+    return df.select(*[f"`{f.name}`" for f in schema.fields])
+
+
 def _check_schema(spark: SparkSession, df: DataFrame, spec: TableSpec) -> None:
     expected = stored_schema(spark, spec)
     if expected is None:

@@ -1,5 +1,5 @@
-"""Incremental clean layer: stop and resume, re-applied loads, and the final
-result equal to rebuilding silver."""
+"""Incremental clean layer: stop and resume, re-applied loads, compaction,
+and the final result equal to rebuilding silver."""
 
 from __future__ import annotations
 
@@ -9,10 +9,11 @@ import tempfile
 from pyspark.sql import functions as F
 
 from brewlake import schema as S
+from brewlake.operators.cleaning import latest_per_key
 from brewlake.plans import incremental as I
 from brewlake.plans import layers as L
 from brewlake.sources.folder import raw_listings
-from brewlake.sources.tables import TableSpec, read_layer
+from brewlake.sources.tables import TableSpec, write_replace_schema
 
 AT = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -28,19 +29,30 @@ def _rows(df):
     return sorted((tuple(r) for r in df.collect()), key=lambda t: tuple((v is None, str(v)) for v in t))
 
 
-def test_resume_and_reapply(spark, data_root):
+def test_resume_reapply_and_compaction(spark, data_root):
     raw = _monthly_raw(spark, data_root)
     root = tempfile.mkdtemp(prefix="brewlake-incr-")
-    state = TableSpec("STATE", f"{root}/state", S.RAW_SCHEMA)
+    state = I.MergeState(f"{root}/state")
     staged = I.stage_by_load(raw, f"{root}/staged")
-    first = I.apply_loads(spark, staged, state, max_loads=5)
-    assert len(first) == 5 and I.applied_loads(spark, state) == first
-    rest = I.apply_loads(spark, staged, state)
-    assert len(rest) == 7 and I.applied_loads(spark, state) == first + rest
-    assert I.apply_loads(spark, staged, state) == []
-    stored = read_layer(spark, state)
-    again = I.merge_load(stored, raw.where(F.col("ingest_file_name").contains(f"load_date={first[2]}")))
-    assert _rows(again) == _rows(stored)
+    first = I.apply_loads(spark, staged, state, max_loads=5, compact_every=4)
+    assert len(first) == 5
+    base, upto = state.base_version(spark)
+    assert upto == first[3] and [d for _, d in state.open_deltas(spark)] == [first[4]]
+    assert I.applied_loads(spark, state) == [first[3], first[4]]
+    rest = I.apply_loads(spark, staged, state, compact_every=4)
+    assert len(rest) == 7 and I.apply_loads(spark, staged, state) == []
+    before = _rows(I.current_state(spark, state))
+    # The same load delivered again changes nothing.
+    again = latest_per_key(raw.where(F.col("ingest_file_name").contains(f"load_date={rest[1]}")), "id")
+    write_replace_schema(again, state.deltas, tag=f"{I.LOAD_TAG}9999-12-31")
+    assert [d for _, d in state.open_deltas(spark)] == ["9999-12-31"]
+    assert _rows(I.current_state(spark, state)) == before
     silver = TableSpec("SILVER_I", f"{root}/silver", S.SILVER_SCHEMA, tuple(S.SILVER_PARTITION_COLUMNS))
     got = I.publish_silver(spark, state, silver, AT)
     assert _rows(got) == _rows(L.silver(raw, at=AT))
+
+
+def test_merge_load_keeps_newer_rows(spark, data_root):
+    raw = raw_listings(spark, f"{data_root}/sf0.001")
+    state = I.merge_load(None, raw)
+    assert _rows(I.merge_load(state, raw.where(F.col("DT_CREATED") < F.lit(dt.datetime(2024, 3, 1))))) == _rows(state)
