@@ -2,16 +2,15 @@
 of rebuilding silver from all raw rows.
 
 The merge state is the raw winning row per raw id (the values the
-newest-row rule compares, including the tie-break columns), kept as a base
-snapshot plus one delta snapshot per applied load. Applying a load commits
-only that load's newest row per id, without reading the state, so a load
-costs in proportion to its own size. The state is the newest row per id over
-base and deltas; because that rule is associative and idempotent, a late row
-with an older stamp never replaces a newer one, and a load applied twice
-changes nothing. Every ``compact_every`` loads the deltas are folded into a
-new base. The committed delta tags (and the base's tag) record the applied
-loads, so a restarted run resumes after the last of them. Silver is the
-cleaned state, published partitioned by country and state or province.
+newest-row rule compares, including the tie-break columns), kept with
+:class:`brewlake.sources.keyed.KeyedSnapshots`: applying a load commits only
+that load's newest row per id as a delta, without reading the state, so a
+load costs in proportion to its own size, and deltas are folded into a base
+every ``compact_every`` loads. A late row with an older stamp never replaces
+a newer one, and a load applied twice changes nothing. The committed tags
+record the applied loads, so a restarted run resumes after the last of them.
+Silver is the cleaned state, published partitioned by country and state or
+province.
 """
 
 from __future__ import annotations
@@ -30,54 +29,22 @@ from brewlake.plans.reports import RUN_AT
 from brewlake.plans.sql_common import SILVER_SQL
 from brewlake.session import work_dir
 from brewlake.sources.folder import raw_listings
-from brewlake.sources.tables import (
-    TableSpec,
-    committed_versions,
-    read_layer,
-    read_versions,
-    version_tag,
-    write_partitioned,
-    write_replace_schema,
-)
+from brewlake.sources.keyed import KeyedSnapshots
+from brewlake.sources.tables import TableSpec, read_layer, write_partitioned
 
 LOAD_TAG = "load-"
-BASE_TAG = "upto-"
 UNDATED = "undated"
 
 
-class MergeState:
-    """Where the merge state lives: a base table and a delta table."""
+def merge_state(root: str) -> KeyedSnapshots:
+    """The merge state under ``root``: newest raw row per raw id."""
+    return KeyedSnapshots(root, S.RAW_SCHEMA, keys=("id",), name="SILVER_MERGE")
 
-    def __init__(self, root: str, schema: T.StructType = S.RAW_SCHEMA):
-        r = root.rstrip("/")
-        self.base = TableSpec("SILVER_MERGE_BASE", f"{r}/base", schema)
-        self.deltas = TableSpec("SILVER_MERGE_DELTAS", f"{r}/deltas", schema)
 
-    def base_version(self, spark: SparkSession) -> tuple[str | None, str | None]:
-        """The newest committed base and the last load it includes."""
-        versions = committed_versions(spark, self.base)
-        if not versions:
-            return None, None
-        return versions[-1], version_tag(versions[-1])[len(BASE_TAG):]
-
-    def open_deltas(self, spark: SparkSession) -> list[tuple[str, str]]:
-        """(version, load day) of the deltas not yet folded into the base,
-        one per load (the last commit wins if a load was written twice)."""
-        _, upto = self.base_version(spark)
-        by_day: dict[str, str] = {}
-        for v in committed_versions(spark, self.deltas):
-            day = version_tag(v)[len(LOAD_TAG):]
-            if upto is None or day > upto:
-                by_day[day] = v
-        return sorted(((v, d) for d, v in by_day.items()), key=lambda x: x[1])
-
-
-def applied_loads(spark: SparkSession, state: MergeState) -> list[str]:
+def applied_loads(spark: SparkSession, state: KeyedSnapshots) -> list[str]:
     """Days of the loads committed into the merge state, in order (loads
     folded into the base are summarised by the base's last day)."""
-    _, upto = state.base_version(spark)
-    days = [d for _, d in state.open_deltas(spark)]
-    return ([upto] if upto else []) + days
+    return [t[len(LOAD_TAG):] for t in state.tags(spark) if t.startswith(LOAD_TAG)]
 
 
 def merge_load(state: DataFrame | None, load_rows: DataFrame, keys: str = "id") -> DataFrame:
@@ -87,29 +54,6 @@ def merge_load(state: DataFrame | None, load_rows: DataFrame, keys: str = "id")
     return latest_per_key(both, keys)
 
 
-def current_state(spark: SparkSession, state: MergeState) -> DataFrame | None:
-    """The newest row per id over the base and the open deltas."""
-    base, _ = state.base_version(spark)
-    parts = []
-    if base:
-        parts.append(read_versions(spark, state.base, [base]))
-    deltas = [v for v, _ in state.open_deltas(spark)]
-    if deltas:
-        parts.append(read_versions(spark, state.deltas, deltas))
-    if not parts:
-        return None
-    both = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    return latest_per_key(both, "id")
-
-
-def compact(spark: SparkSession, state: MergeState) -> None:
-    """Fold the open deltas into a new base."""
-    open_deltas = state.open_deltas(spark)
-    if not open_deltas:
-        return
-    write_replace_schema(current_state(spark, state), state.base, tag=f"{BASE_TAG}{open_deltas[-1][1]}")
-
-
 def pending_loads(raw: DataFrame, done: list[str]) -> list[str]:
     """Arrival days present in ``raw`` and not yet applied, in order (rows
     without a readable day come last as one load). Only the distinct days
@@ -151,7 +95,7 @@ def _rows_of(raw: DataFrame, day: str) -> DataFrame:
 def apply_loads(
     spark: SparkSession,
     raw: DataFrame,
-    state: MergeState,
+    state: KeyedSnapshots,
     max_loads: int | None = None,
     compact_every: int = 30,
 ) -> list[str]:
@@ -163,18 +107,18 @@ def apply_loads(
     for day in pending_loads(raw, applied_loads(spark, state)):
         if max_loads is not None and len(applied) >= max_loads:
             break
-        write_replace_schema(latest_per_key(_rows_of(raw, day), "id"), state.deltas, tag=f"{LOAD_TAG}{day}")
+        state.commit(_rows_of(raw, day), f"{LOAD_TAG}{day}")
         applied.append(day)
         open_count += 1
         if open_count >= compact_every:
-            compact(spark, state)
+            state.compact(spark)
             open_count = 0
     return applied
 
 
-def publish_silver(spark: SparkSession, state: MergeState, silver: TableSpec, at: _dt.datetime | None) -> DataFrame:
+def publish_silver(spark: SparkSession, state: KeyedSnapshots, silver: TableSpec, at: _dt.datetime | None) -> DataFrame:
     """Clean the merge state and store it as the partitioned silver table."""
-    write_partitioned(L.clean_rows(current_state(spark, state), at), silver)
+    write_partitioned(L.clean_rows(state.current(spark), at), silver)
     return read_layer(spark, silver)
 
 
@@ -185,7 +129,7 @@ def incremental_silver_merge(
     layer under ``root`` (default: a fresh folder under the shared
     checkpoint folder) and return the stored silver."""
     root = root or work_dir(spark, "incremental-silver")
-    state = MergeState(f"{root}/merge_state")
+    state = merge_state(f"{root}/merge_state")
     silver = TableSpec(
         "SILVER_BREWERY", f"{root}/silver", S.SILVER_SCHEMA, tuple(S.SILVER_PARTITION_COLUMNS)
     )

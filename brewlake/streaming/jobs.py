@@ -15,6 +15,7 @@ from brewlake import schema as S
 from brewlake.plans.clean import SANITIZE_TABLE_SQL
 from brewlake.plans.reports import CLOSED_SHARE_BY_COUNTRY_SQL, COUNT_BY_TYPE_AND_LOCATION_SQL
 from brewlake.session import work_dir
+from brewlake.sources.keyed import KeyedSnapshots
 from brewlake.sources.tables import TableSpec
 from brewlake.streaming import listings as St
 
@@ -23,8 +24,8 @@ def _raw(spark: SparkSession, folder: str, max_files_per_trigger: int | None = N
     return St.raw_stream(spark, folder, "brewery_raw.parquet", max_files_per_trigger)
 
 
-def _latest_spec(root: str) -> TableSpec:
-    return TableSpec("LATEST_LISTING", f"{root}/latest_listing", S.RAW_SCHEMA)
+def _latest_spec(root: str) -> KeyedSnapshots:
+    return KeyedSnapshots(f"{root}/latest_listing", S.RAW_SCHEMA, keys=("id",), name="LATEST_LISTING")
 
 
 def stream_latest_listing(
@@ -74,9 +75,9 @@ def stream_arrivals_by_day(
 ) -> DataFrame:
     """Raw rows and distinct listings per UTC day of their stamp."""
     root = root or work_dir(spark, "stream-arrivals")
-    spec = TableSpec("ARRIVALS_BY_DAY_ID", f"{root}/arrivals")
-    St.run_arrivals_stream(source or _raw(spark, folder), spec, f"{root}/_checkpoint")
-    return St.arrivals_table(spark, spec)
+    counts = St.arrival_counts_table(f"{root}/arrivals")
+    St.run_arrivals_stream(source or _raw(spark, folder), counts, f"{root}/_checkpoint")
+    return St.arrivals_table(spark, counts)
 
 
 STREAM_ARRIVALS_BY_DAY_SQL = """SELECT date_trunc('day', timezone('UTC', DT_CREATED)) AS window_start,

@@ -13,11 +13,12 @@
 * :func:`arrivals_by_day` - event-time day windows without a watermark, so
   late rows still count in their own day.
 
-Output goes through ``foreachBatch`` into stored tables
-(:mod:`brewlake.sources.tables`). Each stored snapshot is tagged with its
-micro-batch id and every delta is computed against the snapshot written
-before that batch, so a micro-batch replayed after a failure is neither lost
-nor counted twice. Streaming state and progress live in the checkpoint
+Output goes through ``foreachBatch`` into stored tables. The newest rows
+are a :class:`brewlake.sources.keyed.KeyedSnapshots` table, to which a
+micro-batch adds only the listings it changed; report totals are small
+snapshots tagged with the micro-batch id. Every delta is computed against
+the state committed before that batch, so a micro-batch replayed after a
+failure is neither lost nor counted twice. Streaming state and progress live in the checkpoint
 folder, which must be on shared storage.
 """
 
@@ -35,6 +36,7 @@ from brewlake.functions.metrics import percentage
 from brewlake.operators.cleaning import drop_columns_containing, empty_to_null
 from brewlake.plans import layers as L
 from brewlake.session import checkpoint_root
+from brewlake.sources.keyed import KeyedSnapshots
 from brewlake.sources.tables import (
     TableSpec,
     committed_versions,
@@ -105,18 +107,6 @@ def _null_safe_match(left: DataFrame, right: DataFrame, keys: Sequence[str], how
     return left.join(r, cond, how)
 
 
-def upsert_batch(spark: SparkSession, updates: DataFrame, spec: TableSpec, keys: Sequence[str], batch_id: int) -> None:
-    """Replace the stored rows of the updated keys (NULL is a key value)."""
-    if _has_batch(spark, spec, batch_id):
-        return
-    prev = _version_before(spark, spec, batch_id)
-    new = updates
-    if prev is not None:
-        kept = _null_safe_match(read_layer(spark, spec, prev), updates, keys, "left_anti")
-        new = kept.unionByName(updates)
-    write_replace_schema(new, spec, tag=BATCH_TAG.format(batch_id))
-
-
 def apply_deltas(
     spark: SparkSession,
     delta: DataFrame,
@@ -136,13 +126,6 @@ def apply_deltas(
     write_replace_schema(totals, spec, tag=BATCH_TAG.format(batch_id))
 
 
-def _previous_winners(spark: SparkSession, latest: TableSpec, updates: DataFrame, batch_id: int) -> DataFrame | None:
-    prev = _version_before(spark, latest, batch_id)
-    if prev is None:
-        return None
-    return _null_safe_match(read_layer(spark, latest, prev), updates, ["id"], "left_semi")
-
-
 def _signed(groups: Callable[[DataFrame], DataFrame], new: DataFrame, old: DataFrame | None) -> DataFrame:
     plus = groups(new)
     if old is None:
@@ -172,28 +155,41 @@ def country_groups(raw_rows: DataFrame) -> DataFrame:
 
 class ListingSink:
     """``foreachBatch`` target keeping the newest row per listing and,
-    optionally, group totals derived from it."""
+    optionally, group totals derived from it.
+
+    The newest rows live in a :class:`KeyedSnapshots` table: a micro-batch
+    commits only the listings it changed, and earlier micro-batches are
+    folded into a base every ``compact_every`` batches."""
 
     def __init__(
         self,
-        latest: TableSpec,
+        latest: KeyedSnapshots,
         reports: Sequence[tuple[TableSpec, Callable[[DataFrame], DataFrame], list[str]]] = (),
+        compact_every: int = 20,
     ):
         self.latest = latest
         self.reports = list(reports)
+        self.compact_every = compact_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        tag = BATCH_TAG.format(batch_id)
         checkpoint_root(spark)
+        # Every earlier micro-batch is fully committed, so it can be folded.
+        if len(self.latest.open_deltas(spark, before=tag)) >= self.compact_every:
+            self.latest.compact(spark, before=tag)
         # Materialised once on shared storage: the micro-batch feeds several
         # writes, and recomputing it would re-run the stateful aggregate.
         updates = batch.checkpoint(eager=True)
-        old = _previous_winners(spark, self.latest, updates, batch_id) if self.reports else None
-        for spec, groups, keys in self.reports:
-            measures = [c for c in groups(updates).columns if c.startswith("n_")]
-            delta = _signed(groups, updates, old)
-            apply_deltas(spark, delta, spec, keys, measures, batch_id, F.col("n_rows") > 0)
-        upsert_batch(spark, updates, self.latest, ["id"], batch_id)
+        if self.reports:
+            before = self.latest.current(spark, before=tag)
+            old = None if before is None else _null_safe_match(before, updates, ["id"], "left_semi")
+            for spec, groups, keys in self.reports:
+                measures = [c for c in groups(updates).columns if c.startswith("n_")]
+                delta = _signed(groups, updates, old)
+                apply_deltas(spark, delta, spec, keys, measures, batch_id, F.col("n_rows") > 0)
+        if not self.latest.has(spark, tag):
+            self.latest.commit(updates, tag)
 
 
 def run_listing_stream(
@@ -215,10 +211,10 @@ def run_listing_stream(
     return q
 
 
-def latest_listing_table(spark: SparkSession, latest: TableSpec) -> DataFrame:
+def latest_listing_table(spark: SparkSession, latest: KeyedSnapshots) -> DataFrame:
     """The stored newest rows as the sanitised raw table: file columns
     dropped, '' to NULL."""
-    return read_layer(spark, latest).transform(drop_columns_containing, text="_file_").transform(empty_to_null)
+    return latest.current(spark).transform(drop_columns_containing, text="_file_").transform(empty_to_null)
 
 
 def location_counts_table(spark: SparkSession, spec: TableSpec) -> DataFrame:
@@ -252,22 +248,35 @@ def arrivals_by_day(stream: DataFrame) -> DataFrame:
 
 
 class ArrivalSink:
-    """``foreachBatch`` target keeping per-(day, id) row counts."""
+    """``foreachBatch`` target keeping per-(day, id) row counts: each
+    micro-batch commits the counts it changed, tagged and ordered by its id,
+    so the newest count per (day, id) wins."""
 
-    def __init__(self, spec: TableSpec):
-        self.spec = spec
+    def __init__(self, counts: KeyedSnapshots, compact_every: int = 20):
+        self.counts = counts
+        self.compact_every = compact_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(batch.sparkSession, batch, self.spec, ["window_start", "id"], batch_id)
+        spark = batch.sparkSession
+        tag = BATCH_TAG.format(batch_id)
+        if len(self.counts.open_deltas(spark, before=tag)) >= self.compact_every:
+            self.counts.compact(spark, before=tag)
+        if not self.counts.has(spark, tag):
+            self.counts.commit(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), tag)
+
+
+def arrival_counts_table(root: str) -> KeyedSnapshots:
+    """Per-(day, id) counts, newest micro-batch first."""
+    return KeyedSnapshots(root, keys=("window_start", "id"), order_by="batch_id", name="ARRIVALS")
 
 
-def run_arrivals_stream(stream: DataFrame, spec: TableSpec, checkpoint: str, trigger: dict | None = None):
+def run_arrivals_stream(stream: DataFrame, counts: KeyedSnapshots, checkpoint: str, trigger: dict | None = None):
     trigger = trigger or {"availableNow": True}
     q = (
         arrivals_by_day(stream)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(ArrivalSink(spec))
+        .foreachBatch(ArrivalSink(counts))
         .trigger(**trigger)
         .start()
     )
@@ -276,10 +285,10 @@ def run_arrivals_stream(stream: DataFrame, spec: TableSpec, checkpoint: str, tri
     return q
 
 
-def arrivals_table(spark: SparkSession, spec: TableSpec) -> DataFrame:
+def arrivals_table(spark: SparkSession, counts: KeyedSnapshots) -> DataFrame:
     """Per day: rows (copies included) and distinct non-NULL ids."""
     return (
-        read_layer(spark, spec)
+        counts.current(spark)
         .groupBy("window_start")
         .agg(F.sum("n_rows").cast("long").alias("row_count"), F.count("id").alias("distinct_ids"))
     )

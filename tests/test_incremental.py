@@ -13,7 +13,7 @@ from brewlake.operators.cleaning import latest_per_key
 from brewlake.plans import incremental as I
 from brewlake.plans import layers as L
 from brewlake.sources.folder import raw_listings
-from brewlake.sources.tables import TableSpec, write_replace_schema
+from brewlake.sources.tables import TableSpec
 
 AT = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -32,21 +32,21 @@ def _rows(df):
 def test_resume_reapply_and_compaction(spark, data_root):
     raw = _monthly_raw(spark, data_root)
     root = tempfile.mkdtemp(prefix="brewlake-incr-")
-    state = I.MergeState(f"{root}/state")
+    state = I.merge_state(f"{root}/state")
     staged = I.stage_by_load(raw, f"{root}/staged")
     first = I.apply_loads(spark, staged, state, max_loads=5, compact_every=4)
     assert len(first) == 5
     base, upto = state.base_version(spark)
-    assert upto == first[3] and [d for _, d in state.open_deltas(spark)] == [first[4]]
+    assert upto == f"load-{first[3]}" and [t for _, t in state.open_deltas(spark)] == [f"load-{first[4]}"]
     assert I.applied_loads(spark, state) == [first[3], first[4]]
     rest = I.apply_loads(spark, staged, state, compact_every=4)
     assert len(rest) == 7 and I.apply_loads(spark, staged, state) == []
-    before = _rows(I.current_state(spark, state))
+    before = _rows(state.current(spark))
     # The same load delivered again changes nothing.
     again = latest_per_key(raw.where(F.col("ingest_file_name").contains(f"load_date={rest[1]}")), "id")
-    write_replace_schema(again, state.deltas, tag=f"{I.LOAD_TAG}9999-12-31")
-    assert [d for _, d in state.open_deltas(spark)] == ["9999-12-31"]
-    assert _rows(I.current_state(spark, state)) == before
+    state.commit(again, f"{I.LOAD_TAG}9999-12-31")
+    assert [t for _, t in state.open_deltas(spark)] == ["load-9999-12-31"]
+    assert _rows(state.current(spark)) == before
     silver = TableSpec("SILVER_I", f"{root}/silver", S.SILVER_SCHEMA, tuple(S.SILVER_PARTITION_COLUMNS))
     got = I.publish_silver(spark, state, silver, AT)
     assert _rows(got) == _rows(L.silver(raw, at=AT))

@@ -78,3 +78,21 @@ def test_replayed_batch_is_not_counted_twice(spark, raw):
     sink(batch1, 1)
     sink(batch1, 1)  # the same micro-batch delivered again after a failure
     assert _rows(St.closed_share_table(spark, totals)) == _rows(L.closed_share_by_country(L.silver(raw)))
+
+
+def test_compaction_between_batches(spark, raw):
+    root = tempfile.mkdtemp(prefix="brewlake-compact-")
+    latest = J._latest_spec(root)
+    totals = J.TableSpec("T2", f"{root}/totals")
+    sink = St.ListingSink(latest, [(totals, St.country_groups, ["COUNTRY_NAME"])], compact_every=2)
+    parts = raw.randomSplit([0.25, 0.25, 0.25, 0.25], seed=4)
+    seen = None
+    for i, part in enumerate(parts):
+        # Update mode emits, for each key the batch touched, its winner over all input so far.
+        seen = part if seen is None else seen.unionByName(part)
+        touched = part.select("id").distinct()
+        winners = St.newest_versions(seen)
+        sink(winners.join(touched, winners["id"].eqNullSafe(touched["id"]), "left_semi"), i)
+    assert latest.base_version(spark)[0] is not None
+    assert _rows(St.latest_listing_table(spark, latest)) == _rows(sanitize(raw))
+    assert _rows(St.closed_share_table(spark, totals)) == _rows(L.closed_share_by_country(L.silver(raw)))
