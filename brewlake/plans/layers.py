@@ -15,7 +15,7 @@ import datetime as _dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewlake import schema as S
@@ -98,13 +98,13 @@ def count_by_type_and_location(silver_df: DataFrame) -> DataFrame:
     return sort_by_metric(counts, "QUANTITY_OF_BREWERIES", keys).select(*keys, "QUANTITY_OF_BREWERIES")
 
 
-def _closed(keys: Sequence[str]):
+def _closed() -> Column:
     return F.col("TYPE_OF_BREWERY") == F.lit(S.CLOSED_TYPE)
 
 
 def closed_share_by(silver_df: DataFrame, keys: Sequence[str], single_pass: bool = True) -> DataFrame:
     """Closed listings, all listings and the percentage closed per group."""
-    args = (silver_df, keys, _closed(keys), "BREWERY_ID", "CLOSED_BREWERIES", "TOTAL_BREWERIES", "PERCENTAGE_CLOSED")
+    args = (silver_df, keys, _closed(), "BREWERY_ID", "CLOSED_BREWERIES", "TOTAL_BREWERIES", "PERCENTAGE_CLOSED")
     res = rate_by(*args) if single_pass else rate_by_join(*args, subset_first=True)
     res = res.select(*keys, "CLOSED_BREWERIES", "TOTAL_BREWERIES", "PERCENTAGE_CLOSED")
     return sort_by_metric(res, "PERCENTAGE_CLOSED", keys)
