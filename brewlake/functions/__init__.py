@@ -2,6 +2,7 @@
 
 from brewlake.functions.geo import haversine_km, parse_decimal, valid_coordinates
 from brewlake.functions.metrics import percentage, zero_if_null
+from brewlake.functions.time import utc_date, utc_month_start
 from brewlake.functions.text import (
     blank_to_null,
     clean_country,
@@ -25,6 +26,8 @@ __all__ = [
     "split_keys",
     "strip_spaces",
     "title_case",
+    "utc_date",
+    "utc_month_start",
     "valid_coordinates",
     "zero_if_null",
 ]
