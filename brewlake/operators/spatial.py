@@ -96,7 +96,7 @@ def pairs_within(points: DataFrame, km: float) -> DataFrame:
     )
 
 
-def nearest_neighbours(points: DataFrame, start_km: float = 0.05, growth: float = 8.0, tie: float = 1e-9):
+def nearest_neighbours(points: DataFrame, start_km: float = 0.001, growth: float = 8.0, tie: float = 1e-9):
     """For each point, the nearest other point (``nearest_id``,
     ``distance_km``); ties within relative ``tie`` go to the smallest id.
     Points with no other point get NULLs.
@@ -106,8 +106,12 @@ def nearest_neighbours(points: DataFrame, start_km: float = 0.05, growth: float
     produces all its pairs. The rest search cells that grow by ``growth``
     per round starting from ``start_km``; a point is settled in the first
     round whose cell size exceeds the chord to its best candidate, because
-    every closer point must then lie in its neighbourhood. Each round works
-    only on unsettled points and its result is checkpointed.
+    every closer point must then lie in its neighbourhood. Starting from
+    cells of about a metre keeps a dense cluster of distinct points from
+    comparing all its members at once: they settle in early rounds, while
+    the few points still unsettled at a coarse round are far apart from each
+    other. Each round works only on unsettled points and its result is
+    checkpointed.
     """
     # Every round re-reads the points, so their lineage is cut once here.
     pts = points.select("id", "latitude", "longitude").checkpoint()
