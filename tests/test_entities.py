@@ -61,3 +61,15 @@ def test_long_chain_and_isolated_nodes(spark):
     got = {r["node"]: r["component"] for r in connected_components(nodes, mem).collect()}
     assert all(got[f"n{i:02d}"] == "n00" for i in range(30))
     assert got["n30"] == "n30" and got["n31"] == "n31"
+
+
+def test_long_chain_settles_in_few_rounds(spark):
+    # Made-up chain of 200 nodes linked one after another through shared keys.
+    n = 200
+    nodes = spark.createDataFrame([(f"n{i:03d}",) for i in range(n)], "node string")
+    mem = spark.createDataFrame(
+        [(f"n{i:03d}", f"k{i}") for i in range(n - 1)] + [(f"n{i + 1:03d}", f"k{i}") for i in range(n - 1)],
+        "node string, key string",
+    )
+    got = connected_components(nodes, mem, max_rounds=30).collect()
+    assert {r["component"] for r in got} == {"n000"}
