@@ -122,3 +122,24 @@ def test_refresh_twice_with_same_stamp_gives_equal_tables(spark, data_root):
         x, y = read_layer(spark, a), read_layer(spark, b)
         assert x.exceptAll(y).count() == 0 and y.exceptAll(x).count() == 0
     assert spark.sql("SELECT count(*) FROM SILVER_BREWERY").collect()[0][0] == c1["SILVER_BREWERY"]
+
+
+def test_failed_refresh_keeps_all_tables(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from brewlake.sources import pages as P
+    from brewlake.sources.folder import recorded_pages
+
+    root = _root()
+    pages = recorded_pages(spark, f"{data_root}/sf0.001")
+    at = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    before = {r["table_name"]: r["row_count"] for r in L.refresh_all(spark, pages, root, at).collect()}
+    # Dropping every empty page leaves no run with an end, so no run is complete.
+    no_end = pages.where(~F.col("body").rlike(r"^\s*\[\s*\]\s*$") | F.col("body").isNull())
+    with pytest.raises(P.FetchError):
+        L.refresh_all(spark, no_end, root, dt.datetime(2025, 2, 1, tzinfo=dt.timezone.utc))
+    tables = L.layer_tables(root)
+    after = {spec.name: read_layer(spark, spec).count() for spec in tables.all()}
+    assert after == before
+    stamps = {r[0] for r in read_layer(spark, tables.silver).select("DT_CREATED").distinct().collect()}
+    assert stamps == {at.replace(tzinfo=None)}
