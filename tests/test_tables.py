@@ -56,8 +56,9 @@ def test_partitioned_rejects_added_column(spark):
     assert [tuple(r) for r in read_layer(spark, spec).collect()] == [("a", 1)]
 
 
-def test_partition_values_read_back_as_text(spark):
-    spec = TableSpec("T_PVALS", f"{_root()}/t", None, ("c",))
+@pytest.mark.parametrize("fmt", ["parquet", "orc"])
+def test_partition_values_read_back_as_text(spark, fmt):
+    spec = TableSpec("T_PVALS", f"{_root()}/t", None, ("c",), fmt)
     values = [None, "", "a/b", "Kärnten", "01"]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, c string")
     write_partitioned(df, spec)
