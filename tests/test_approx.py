@@ -11,7 +11,7 @@ from brewlake.plans import approx as A
 from brewlake.plans.reports import silver_from
 from tests.conftest import duck_over, table_folder
 
-SCALES = ["sf0.01", "odd"]
+SCALES = ["sf0.01", "odd", "sf0.1"]
 
 
 def _key(v):
