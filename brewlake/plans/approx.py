@@ -97,12 +97,15 @@ def approx_top_cities(spark: SparkSession, folder: str) -> DataFrame:
     return heavy_cities(silver_from(spark, folder))
 
 
-def sample_per_group(df: DataFrame, group: str, key: str, k: int, seed: int) -> DataFrame:
+def sample_per_group(df: DataFrame, group: str, key: str, k: int, seed: int | str) -> DataFrame:
     """Exactly ``min(k, n)`` rows per group, uniformly without replacement:
     rows are ranked by a hash of (seed, key), a fixed pseudo-random order
-    for a given seed, and the first ``k`` per group are kept."""
-    order = F.xxhash64(F.lit(seed), F.col(key))
-    w = Window.partitionBy(group).orderBy(order, F.col(key))
+    for a given seed, and the first ``k`` per group are kept. ``seed`` may
+    name a column, which then draws one sample per seed value."""
+    seed_col = F.col(seed) if isinstance(seed, str) else F.lit(seed)
+    order = F.xxhash64(seed_col, F.col(key))
+    parts = [group, seed] if isinstance(seed, str) else [group]
+    w = Window.partitionBy(*parts).orderBy(order, F.col(key))
     return df.withColumn("__r", F.row_number().over(w)).where(F.col("__r") <= k).drop("__r")
 
 

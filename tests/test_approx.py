@@ -106,12 +106,17 @@ def test_review_sample(spark, data_root):
 
 def test_review_sample_is_uniform(spark):
     # Made-up listings: one country of 40 rows, sampled 10 at a time over many seeds.
+    from pyspark.sql import functions as F
+
     df = spark.createDataFrame([(f"id{i:02d}", "X") for i in range(40)], "BREWERY_ID string, COUNTRY_NAME string")
-    freq = {}
     seeds = 200
-    for seed in range(seeds):
-        for r in A.sample_per_group(df, "COUNTRY_NAME", "BREWERY_ID", 10, seed).collect():
-            freq[r["BREWERY_ID"]] = freq.get(r["BREWERY_ID"], 0) + 1
+    draws = df.withColumn("seed", F.explode(F.sequence(F.lit(0), F.lit(seeds - 1))))
+    sample = A.sample_per_group(draws, "COUNTRY_NAME", "BREWERY_ID", 10, "seed")
+    per_seed = {r["seed"]: r["count"] for r in sample.groupBy("seed").count().collect()}
+    assert per_seed == {s: 10 for s in range(seeds)}
+    freq = {r["BREWERY_ID"]: r["count"] for r in sample.groupBy("BREWERY_ID").count().collect()}
+    one = {r["BREWERY_ID"] for r in A.sample_per_group(df, "COUNTRY_NAME", "BREWERY_ID", 10, 7).collect()}
+    assert one == {r["BREWERY_ID"] for r in sample.where("seed = 7").collect()}
     expected = seeds * 10 / 40
     assert len(freq) == 40
     assert all(abs(v - expected) < 5 * math.sqrt(expected) for v in freq.values())
