@@ -144,3 +144,33 @@ def test_failed_refresh_keeps_all_tables(spark, data_root):
     assert after == before
     stamps = {r[0] for r in read_layer(spark, tables.silver).select("DT_CREATED").distinct().collect()}
     assert stamps == {at.replace(tzinfo=None)}
+
+
+def _stored_in_file_order(spark, spec):
+    import glob
+
+    import pandas as pd
+
+    from brewlake.sources.tables import current_location
+
+    loc = current_location(spark, spec).replace("file:", "")
+    files = sorted(glob.glob(f"{loc}/part-*"))
+    return pd.concat([pd.read_parquet(f) for f in files], ignore_index=True)
+
+
+def test_refresh_layout_names_and_order(spark, data_root):
+    root = _root()
+    from brewlake.plans.refresh import refresh_all
+
+    refresh_all(spark, f"{data_root}/sf0.001", root, dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)).collect()
+    tables = L.layer_tables(root)
+    assert read_layer(spark, tables.bronze).columns == S.SOURCE_COLUMNS + S.AUDIT_COLUMNS
+    assert read_layer(spark, tables.silver).columns == S.SILVER_COLUMNS + S.AUDIT_COLUMNS
+    for spec in tables.all():
+        assert spark.sql(f"SELECT count(*) FROM {spec.name}").collect()[0][0] == read_layer(spark, spec).count()
+    counts = _stored_in_file_order(spark, tables.by_type_and_location)["QUANTITY_OF_BREWERIES"].tolist()
+    assert counts == sorted(counts, reverse=True)
+    pct = _stored_in_file_order(spark, tables.closed_by_country)["PERCENTAGE_CLOSED"].tolist()
+    pct = [None if p != p else p for p in pct]
+    known = [p for p in pct if p is not None]
+    assert known == sorted(known, reverse=True) and pct[len(known):] == [None] * (len(pct) - len(known))
