@@ -223,6 +223,12 @@ def register_table(spark: SparkSession, spec: TableSpec) -> None:
     if loc is None:
         raise NoCommittedTableError(f"table {spec.name} has no committed data at {spec.path}")
     schema = stored_schema(spark, spec) or spec.schema
+    if spark.catalog.tableExists(spec.name):
+        # Only an external entry (data elsewhere, as registered here) may be
+        # replaced; dropping a managed table would delete its data.
+        kind = spark.catalog.getTable(spec.name).tableType
+        if kind not in ("EXTERNAL", "VIEW", "TEMPORARY"):
+            raise ValueError(f"{spec.name} exists as a {kind.lower()} table; refusing to replace it")
     spark.sql(f"DROP TABLE IF EXISTS `{spec.name}`")
     if spec.format == "delta":
         spark.sql(f"CREATE TABLE `{spec.name}` USING delta LOCATION '{loc}'")

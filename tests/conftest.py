@@ -27,6 +27,7 @@ def spark():
             "spark.ui.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="brewlake-test-warehouse-"),
         },
     )
     s.sparkContext.setLogLevel("ERROR")

@@ -174,3 +174,14 @@ def test_refresh_layout_names_and_order(spark, data_root):
     pct = [None if p != p else p for p in pct]
     known = [p for p in pct if p is not None]
     assert known == sorted(known, reverse=True) and pct[len(known):] == [None] * (len(pct) - len(known))
+
+
+def test_register_refuses_to_replace_a_managed_table(spark):
+    spark.sql("DROP TABLE IF EXISTS T_MANAGED")
+    spark.createDataFrame([(1,)], "x int").write.saveAsTable("T_MANAGED")
+    spec = TableSpec("T_MANAGED", f"{_root()}/t")
+    write_snapshot(spark.createDataFrame([(2,)], "x int"), spec)
+    with pytest.raises(ValueError):
+        register_table(spark, spec)
+    assert [r[0] for r in spark.table("T_MANAGED").collect()] == [1]
+    spark.sql("DROP TABLE T_MANAGED")
