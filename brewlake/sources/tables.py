@@ -39,7 +39,9 @@ class NoCommittedTableError(FileNotFoundError):
 
 @dataclass(frozen=True)
 class TableSpec:
-    """Where a layer table is stored and how it is laid out."""
+    """Where a layer table is stored and how it is laid out. The path must
+    not contain glob characters (``[]{}*?``), since file listing and Spark's
+    readers treat them as patterns."""
 
     name: str
     path: str
