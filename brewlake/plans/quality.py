@@ -68,7 +68,7 @@ def duplicate_versions_by_id(spark: SparkSession, folder: str) -> DataFrame:
     return duplicate_versions(raw_listings(spark, folder))
 
 
-DUPLICATE_VERSIONS_BY_ID_SQL = """SELECT id, count(*) AS row_count, count(DISTINCT DT_CREATED) AS distinct_stamps,
+_DUPLICATE_COUNTS_SQL = """SELECT id, count(*) AS row_count, count(DISTINCT DT_CREATED) AS distinct_stamps,
   count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM brewery_raw r2
                                      WHERE r2.id IS NOT DISTINCT FROM r.id)) AS exact_copies,
   coalesce(count(*) FILTER (WHERE DT_CREATED = (SELECT max(DT_CREATED) FROM brewery_raw r3
@@ -77,7 +77,7 @@ DUPLICATE_VERSIONS_BY_ID_SQL = """SELECT id, count(*) AS row_count, count(DISTIN
   count(*) FILTER (WHERE DT_CREATED IS NULL) AS undated_rows
 FROM brewery_raw r GROUP BY id HAVING count(*) >= 2"""
 
-DUPLICATE_VERSIONS_BY_ID_SQL = f"""WITH d AS ({DUPLICATE_VERSIONS_BY_ID_SQL})
+DUPLICATE_VERSIONS_BY_ID_SQL = f"""WITH d AS ({_DUPLICATE_COUNTS_SQL})
 SELECT id, row_count, distinct_stamps, exact_copies,
   CASE WHEN distinct_stamps = 0 THEN undated_rows ELSE newest_ties_dated END AS newest_ties, undated_rows
 FROM d"""
