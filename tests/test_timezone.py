@@ -5,13 +5,17 @@ from __future__ import annotations
 import pytest
 
 from brewlake.plans import history, quality
+from brewlake.streaming import jobs as streaming
 from tests.conftest import table_folder
 
 JOBS = [
     history.changes_by_load_day,
     history.closure_events_by_month,
     history.closure_trend_by_month,
+    history.silver_as_of,
+    history.stale_listings,
     quality.bronze_load_stats,
+    streaming.stream_arrivals_by_day,
 ]
 
 
