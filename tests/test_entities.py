@@ -6,6 +6,8 @@ from __future__ import annotations
 import re
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from brewlake.operators.graph import connected_components
 from brewlake.plans.entities import listing_entity_groups
@@ -73,3 +75,19 @@ def test_long_chain_settles_in_few_rounds(spark):
     )
     got = connected_components(nodes, mem, max_rounds=30).collect()
     assert {r["component"] for r in got} == {"n000"}
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(edges=st.lists(st.tuples(st.integers(0, 29), st.integers(0, 9)), max_size=40))
+def test_components_match_union_find_on_random_graphs(spark, edges):
+    # Made-up graph for the test: 30 nodes, 10 keys, random memberships.
+    ids = [f"n{i:02d}" for i in range(30)]
+    nodes = spark.createDataFrame([(i,) for i in ids], "node string")
+    mem = spark.createDataFrame([(f"n{n:02d}", f"k{k}") for n, k in edges] or [("n00", "none")], "node string, key string")
+    by_key = {}
+    for n, k in edges:
+        by_key.setdefault(k, []).append(f"n{n:02d}")
+    links = [(m[0], x) for m in by_key.values() for x in m[1:]]
+    expected = {i: g for i, (g, _) in _union_find(ids, links).items()}
+    got = {r["node"]: r["component"] for r in connected_components(nodes, mem).collect()}
+    assert got == expected
