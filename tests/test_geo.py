@@ -6,6 +6,9 @@ from __future__ import annotations
 import math
 import random
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
 from brewlake.functions.geo import EARTH_RADIUS_KM
 from brewlake.operators.spatial import nearest_neighbours, pairs_within
 from brewlake.plans.geo import regional_clusters
@@ -57,3 +60,27 @@ def test_pairs_and_nearest_match_brute_force(spark):
         best = min((_hav(p[1:], q[1:]), q[0]) for q in pts if q[0] != p[0])
         assert near[p[0]][0] == best[1]
         assert abs(near[p[0]][1] - best[0]) < 1e-6
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    coords=st.lists(
+        st.tuples(st.sampled_from([0.0, 0.001, 0.002, 45.0, -33.5]), st.sampled_from([0.0, 0.001, 120.0, -179.999, 179.999])),
+        min_size=1,
+        max_size=25,
+    )
+)
+def test_nearest_matches_brute_force_on_random_points(spark, coords):
+    # Made-up coordinates for the test, on a coarse lattice so that ties and shared spots occur.
+    pts = [(f"p{i:02d}", lat, lon) for i, (lat, lon) in enumerate(coords)]
+    df = spark.createDataFrame(pts, "id string, latitude double, longitude double")
+    got = {r["id"]: (r["nearest_id"], r["distance_km"]) for r in nearest_neighbours(df).collect()}
+    for p in pts:
+        others = [(_hav(p[1:], q[1:]), q[0]) for q in pts if q[0] != p[0]]
+        if not others:
+            assert got[p[0]] == (None, None)
+            continue
+        best = min(d for d, _ in others)
+        ties = sorted(q for d, q in others if d <= best * (1 + 1e-9) + 1e-12)
+        assert got[p[0]][0] == ties[0]
+        assert abs(got[p[0]][1] - best) < 1e-6
