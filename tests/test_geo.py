@@ -74,6 +74,10 @@ def test_nearest_matches_brute_force_on_random_points(spark, coords):
     # Made-up coordinates for the test, on a coarse lattice so that ties and shared spots occur.
     pts = [(f"p{i:02d}", lat, lon) for i, (lat, lon) in enumerate(coords)]
     df = spark.createDataFrame(pts, "id string, latitude double, longitude double")
+    want_pairs = {
+        (a[0], b[0]) for a in pts for b in pts if a[0] < b[0] and _hav(a[1:], b[1:]) <= 0.5
+    }
+    assert {(r["left_id"], r["right_id"]) for r in pairs_within(df, 0.5).collect()} == want_pairs
     got = {r["id"]: (r["nearest_id"], r["distance_km"]) for r in nearest_neighbours(df).collect()}
     for p in pts:
         others = [(_hav(p[1:], q[1:]), q[0]) for q in pts if q[0] != p[0]]
