@@ -15,6 +15,7 @@ from brewlake.llm import (
     secret_ledger,
     simhash,
     source_mix,
+    suffix_dedup,
     url_aliases,
 )
 from brewlake.llm.common import stage, table
@@ -126,3 +127,17 @@ def lines_without_templates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text without the lines that recur across documents."""
     docs = line_templates.drop_recurring_lines(table(spark, folder, "documents"))
     return docs.select("doc_id", "n_lines", "n_dropped", "text")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 200 bytes that occur
+    again."""
+    docs = suffix_dedup.remove_repeated(table(spark, folder, "documents").select("doc_id", "text"), size=200)
+    n_removed = F.aggregate("spans", F.lit(0).cast("long"), lambda a, s: a + s["end"] - s["start"])
+    return docs.select(
+        "doc_id",
+        (F.length("kept") + n_removed).alias("n_bytes"),
+        n_removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
