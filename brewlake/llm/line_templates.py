@@ -29,24 +29,30 @@ VARIABLE = "<*>"
 
 
 def parsed_lines(docs: DataFrame, key: str, text: str, min_tokens: int) -> DataFrame:
-    """One row per line: the document, the line's number, its leaf of the tree
-    and its tokens."""
+    """One row per line: the document, the line's number and text, and its leaf
+    of the tree."""
     lines = docs.where(F.col(key).isNotNull()).select(
         F.col(key).alias("doc"), F.xxhash64(text).alias("content"), F.posexplode(F.split(text, "\n")).alias("no", "line")
     )
-    masked = F.transform(words_of(F.col("line")), lambda t: F.when(t.rlike("[0-9]"), VARIABLE).otherwise(t))
-    lines = lines.select("doc", "content", "no", masked.alias("tokens")).where(F.size("tokens") >= min_tokens)
-    leaf = F.xxhash64(F.size("tokens"), *[F.get("tokens", F.lit(i)) for i in range(DEPTH)])
-    return lines.withColumn("leaf", leaf)
 
+    def leaf(tokens):
+        return F.when(
+            F.size(tokens) >= min_tokens, F.xxhash64(F.size(tokens), *[masked(F.get(tokens, F.lit(i))) for i in range(DEPTH)])
+        )
 
-def leaf_templates(lines: DataFrame, min_docs: int) -> DataFrame:
-    """``(leaf, template)`` of all leaves with at least ``min_docs`` lines: the
-    constant tokens by position, null where variable."""
-    sizes = lines.groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") >= min_docs)
+    return lines.withColumn("leaf", let(words_of(F.col("line")), leaf)).where(F.col("leaf").isNotNull())
+
+
+def masked(token):
+    return F.when(token.rlike("[0-9]"), VARIABLE).otherwise(token)
+
+
+def leaf_templates(lines: DataFrame, leaves: DataFrame) -> DataFrame:
+    """``(leaf, template)`` of ``leaves(leaf, all)``, which count their lines:
+    the constant tokens by position, null where variable."""
     variants = lines.groupBy("leaf", "tokens").agg(F.count("*").alias("n"))
     held = (
-        variants.join(sizes.select("leaf", F.col("n").alias("all")), "leaf")
+        variants.join(leaves, "leaf")
         .select("leaf", "all", "n", F.posexplode("tokens").alias("at", "token"))
         .groupBy("leaf", "all", "at", "token")
         .agg(F.sum("n").alias("n"))
@@ -71,8 +77,12 @@ def recurring_lines(
     similarity: float = 0.8,
 ) -> DataFrame:
     """``(doc, content, dropped)``: numbers of the lines to drop per document."""
-    lines = stage(parsed_lines(docs, key, text, min_tokens), "lines")
-    templates = stage(leaf_templates(lines, min_docs), "templates")
+    parsed = parsed_lines(docs, key, text, min_tokens)
+    leaves = stage(parsed.groupBy("leaf").agg(F.count("*").alias("all")).where(F.col("all") >= min_docs), "leaves")
+    tokens = F.transform(words_of(F.col("line")), masked)
+    lines = parsed.join(leaves.select("leaf"), "leaf", "left_semi").select("doc", "content", "no", "leaf", tokens.alias("tokens"))
+    lines = stage(lines, "lines")
+    templates = stage(leaf_templates(lines, leaves), "templates")
     agree = F.size(F.filter(F.arrays_zip("tokens", "template"), lambda z: z["tokens"] == z["template"]))
     constants = F.size(F.filter("template", lambda t: t.isNotNull()))
     member = (agree >= similarity * constants) & (2 * constants >= F.size("template"))
