@@ -86,9 +86,10 @@ def recurring_lines(
     agree = F.size(F.filter(F.arrays_zip("tokens", "template"), lambda z: z["tokens"] == z["template"]))
     constants = F.size(F.filter("template", lambda t: t.isNotNull()))
     member = (agree >= similarity * constants) & (2 * constants >= F.size("template"))
-    named = lines.join(templates, "leaf").select(
-        "doc", "content", "no", F.when(member, F.xxhash64("leaf")).otherwise(F.xxhash64("leaf", "tokens")).alias("template")
-    )
+    # Lines of mostly variable tokens, such as rows of numbers, have no template.
+    worded = 2 * F.size(F.filter("tokens", lambda t: t != VARIABLE)) >= F.size("tokens")
+    template = F.when(member, F.xxhash64("leaf")).when(worded, F.xxhash64("leaf", "tokens"))
+    named = lines.join(templates, "leaf").select("doc", "content", "no", template.alias("template")).where("template is not null")
     named = stage(named, "lines")
     recurring = (
         named.groupBy("template", "content")

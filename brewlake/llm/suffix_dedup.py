@@ -51,23 +51,24 @@ def list_segments(size: int):
 
     def of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            for row, text in zip(b["row"], b["text"]):
+            found, bodies = [], []
+            for text in b["text"]:
                 data = text.encode()
-                anchor, first, n, place = cut_segments(np.frombuffer(data, np.uint8), size)
-                if not len(first):
-                    continue
-                ends = first + n + size - 1
-                body = [xxhash.xxh64_intdigest(data[i:j]) for i, j in zip(first.tolist(), ends.tolist())]
-                yield pd.DataFrame(
-                    {
-                        "row": row,
-                        "anchor": anchor.view(np.int64),
-                        "body": np.array(body, np.uint64).view(np.int64),
-                        "first": first,
-                        "place": place - first,
-                        "n": n,
-                    }
-                )
+                segments = cut_segments(np.frombuffer(data, np.uint8), size)
+                found.append(segments)
+                ends = segments[1] + segments[2] + (size - 1)
+                bodies += [xxhash.xxh64_intdigest(data[i:j]) for i, j in zip(segments[1].tolist(), ends.tolist())]
+            anchor, first, n, place = map(np.concatenate, zip(*found)) if found else [np.zeros(0, np.int64)] * 4
+            yield pd.DataFrame(
+                {
+                    "row": np.repeat(b["row"].to_numpy(), [len(f[0]) for f in found]),
+                    "anchor": anchor.view(np.int64),
+                    "body": np.array(bodies, np.uint64).view(np.int64),
+                    "first": first,
+                    "place": place - first,
+                    "n": n,
+                }
+            )
 
     return of
 
@@ -88,15 +89,20 @@ def extract(size: int):
             yield xxhash.xxh64_intdigest(core, block + BLOCK) - (1 << 63), a, b - a, data[a : b + size - 1]
 
     def of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        columns = ["meeting", "anchor", "body", "skip", "place", "n", "data"]
+        rows: list[tuple] = []
         for b in batches:
             for text, wanted in zip(b["text"], b["wanted"]):
                 data = text.encode()
-                rows = [
+                rows += [
                     (meeting, w["anchor"], w["body"], skip, w["place"] - skip, n, part)
                     for w in wanted
                     for meeting, skip, n, part in pieces(data[w["first"] : w["first"] + w["n"] + size - 1], w)
                 ]
-                yield pd.DataFrame(rows, columns=["meeting", "anchor", "body", "skip", "place", "n", "data"])
+                if len(rows) > 50_000:
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows = []
+        yield pd.DataFrame(rows, columns=columns)
 
     return of
 
