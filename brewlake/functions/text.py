@@ -53,8 +53,8 @@ def digits_only(c: Column | str) -> Column:
 
 def load_date(file_name: Column | str) -> Column:
     """Arrival day of a raw row: the date after ``load_date=`` in its landing
-    file path."""
-    return F.to_date(F.regexp_extract(_col(file_name), r"load_date=(\d{4}-\d{2}-\d{2})", 1))
+    file path, NULL where the path names none."""
+    return F.regexp_extract(_col(file_name), r"load_date=(\d{4}-\d{2}-\d{2})", 1).try_cast("date")
 
 
 def split_keys(keys: str | list[str] | tuple[str, ...]) -> list[str]:

@@ -340,6 +340,7 @@ def month_end_snapshots(raw: DataFrame, year: int = 2024) -> DataFrame:
     upto = F.coalesce(F.col("__next") - 1, F.lit(12))
     return (
         monthly.withColumn("__next", F.lead("__m").over(w))
+        .where(upto >= F.greatest(F.col("__m"), F.lit(1)))
         .withColumn("__month", F.explode(F.sequence(F.greatest(F.col("__m"), F.lit(1)), upto)))
         .where(F.col("__month").between(1, 12))
         .withColumn("month", F.make_date(F.lit(year), F.col("__month"), F.lit(1)))

@@ -7,8 +7,9 @@ newest-row rule compares, including the tie-break columns), kept with
 that load's newest row per id as a delta, without reading the state, so a
 load costs in proportion to its own size, and deltas are folded into a base
 every ``compact_every`` loads. A late row with an older stamp never replaces
-a newer one, and a load applied twice changes nothing. The committed tags
-record the applied loads, so a restarted run resumes after the last of them.
+a newer one, and a load applied twice changes nothing. The landing files of
+applied loads are recorded, so a later run takes exactly the files that are new,
+also those of earlier days.
 Silver is the cleaned state, published partitioned by country and state or
 province.
 """
@@ -16,7 +17,10 @@ province.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
+from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -54,24 +58,35 @@ def merge_load(state: DataFrame | None, load_rows: DataFrame, keys: str = "id")
     return latest_per_key(both, keys)
 
 
-def pending_loads(raw: DataFrame, done: list[str]) -> list[str]:
-    """Arrival days present in ``raw`` and not yet applied, in order (rows
-    without a readable day come last as one load). Only the distinct days
-    reach the driver: one value per daily load."""
+def not_applied(spark: SparkSession, raw: DataFrame, state: KeyedSnapshots) -> DataFrame:
+    """The rows of ``raw`` from landing files that no recorded load held,
+    whatever their day."""
+    try:
+        applied = spark.read.parquet(f"{state.root}/applied_files")
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return raw
+    return raw.join(applied.distinct(), "ingest_file_name", "left_anti").select(raw.columns)
+
+
+def pending_loads(raw: DataFrame) -> list[str]:
+    """Arrival days present in ``raw``, in order (rows without a readable day
+    come last as one load). Only the distinct days reach the driver: one value
+    per daily load."""
     if "load_day" in raw.columns:
         found = [r[0] for r in raw.select("load_day").distinct().collect()]
     else:
         found = [r[0] for r in raw.select(load_date("ingest_file_name").cast("string")).distinct().collect()]
         found = [UNDATED if d is None else d for d in found]
-    names = sorted(d for d in found if d != UNDATED)
-    if UNDATED in found:
-        names.append(UNDATED)
-    last = done[-1] if done else None
-    if last is None:
-        return names
-    if last == UNDATED:
-        return []
-    return [n for n in names if n == UNDATED or n > last]
+    return sorted(found, key=lambda d: (d == UNDATED, d))
+
+
+def next_tag(last: str | None, day: str) -> str:
+    """A tag for ``day`` that sorts after all tags committed before, also when
+    the day is earlier than theirs."""
+    tag = f"{LOAD_TAG}{day}"
+    return tag if last is None or tag > last else f"{last}+{day}"
 
 
 def stage_by_load(raw: DataFrame, path: str) -> DataFrame:
@@ -101,18 +116,29 @@ def apply_loads(
 ) -> list[str]:
     """Merge the not yet applied loads of ``raw`` one at a time, committing
     each as a delta, and compact every ``compact_every`` deltas. Returns the
-    days applied in this call."""
-    applied = []
+    days applied in this call. The landing files of applied loads are recorded
+    with each compaction and at the end; a run that stops in between applies
+    the loads since then again, which changes nothing."""
+    raw = not_applied(spark, raw, state)
+    applied, recorded = [], 0
     open_count = len(state.open_deltas(spark))
-    for day in pending_loads(raw, applied_loads(spark, state)):
-        if max_loads is not None and len(applied) >= max_loads:
-            break
-        state.commit(_rows_of(raw, day), f"{LOAD_TAG}{day}")
+    last = max(state.tags(spark), default=None)
+
+    def record(days: list[str]) -> None:
+        if days:
+            files = reduce(DataFrame.unionAll, [_rows_of(raw, d).select("ingest_file_name") for d in days])
+            files.distinct().write.mode("append").parquet(f"{state.root}/applied_files")
+
+    for day in pending_loads(raw)[:max_loads]:
+        last = next_tag(last, day)
+        state.commit(_rows_of(raw, day), last)
         applied.append(day)
         open_count += 1
         if open_count >= compact_every:
             state.compact(spark)
-            open_count = 0
+            record(applied[recorded:])
+            open_count, recorded = 0, len(applied)
+    record(applied[recorded:])
     return applied
 
 
@@ -133,7 +159,8 @@ def incremental_silver_merge(
     silver = TableSpec(
         "SILVER_BREWERY", f"{root}/silver", S.SILVER_SCHEMA, tuple(S.SILVER_PARTITION_COLUMNS)
     )
-    staged = stage_by_load(raw_listings(spark, folder), f"{root}/raw_by_load")
+    pending = not_applied(spark, raw_listings(spark, folder), state)
+    staged = stage_by_load(pending, f"{root}/raw_by_load/{uuid.uuid4().hex}")
     apply_loads(spark, staged, state)
     return publish_silver(spark, state, silver, at)
 

@@ -7,7 +7,6 @@ file system), never under a machine-local temporary folder.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -31,9 +30,9 @@ def settings_for(input_bytes: int, target_partition_mb: int = 256) -> dict[str,
     initial shuffle partitions that each holds about ``target_partition_mb``
     (adaptive execution then merges small ones and splits skewed ones), scan
     splits of the same size, and skew thresholds relative to it. A 100 TB
-    input gets the upper bound of 100,000 shuffle partitions."""
+    input gets about 400,000 shuffle partitions."""
     target = target_partition_mb * _MB
-    partitions = max(200, min(100_000, -(-int(input_bytes) // target)))
+    partitions = max(200, -(-int(input_bytes) // target))
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.files.maxPartitionBytes": f"{target_partition_mb}m",
@@ -68,20 +67,16 @@ def apply_defaults(spark: SparkSession) -> None:
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder from ``spark.checkpoint.dir`` (or the context's
-    checkpoint directory); raises when the cluster names none."""
+    checkpoint directory); where none is named, a folder in the warehouse,
+    which all executors share as well."""
     d = spark.sparkContext.getCheckpointDir()
     if not d:
         d = spark.conf.get("spark.checkpoint.dir", None)
         if d:
             spark.sparkContext.setCheckpointDir(d)
-    if not d and spark.sparkContext.master.startswith("local"):
-        # A single-machine session has no shared file system to name; its
-        # own disk is the shared folder.
-        d = tempfile.mkdtemp(prefix="brewlake-checkpoints-")
-        spark.sparkContext.setCheckpointDir(d)
-        d = spark.sparkContext.getCheckpointDir()
     if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for intermediate data")
+        spark.sparkContext.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints")
+        d = spark.sparkContext.getCheckpointDir()
     return d.rstrip("/")
 
 

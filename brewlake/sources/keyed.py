@@ -42,7 +42,7 @@ class KeyedSnapshots:
         order_by: str = "DT_CREATED",
         name: str = "KEYED",
     ):
-        r = root.rstrip("/")
+        r = self.root = root.rstrip("/")
         self.base = TableSpec(f"{name}_BASE", f"{r}/base", schema)
         self.deltas = TableSpec(f"{name}_DELTAS", f"{r}/deltas", schema)
         self.keys = list(keys)

@@ -21,7 +21,9 @@ from brewlake.streaming import listings as St
 
 
 def _raw(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None):
-    return St.raw_stream(spark, folder, "brewery_raw.parquet", max_files_per_trigger)
+    # As a pattern, the path may name one file or a folder of part files.
+    path = f"{folder.rstrip('/')}/brewery_raw.parque[t]"
+    return St.raw_stream(spark, path, max_files_per_trigger=max_files_per_trigger)
 
 
 def _latest_spec(root: str) -> KeyedSnapshots:

@@ -56,3 +56,21 @@ def test_merge_load_keeps_newer_rows(spark, data_root):
     raw = raw_listings(spark, f"{data_root}/sf0.001")
     state = I.merge_load(None, raw)
     assert _rows(I.merge_load(state, raw.where(F.col("DT_CREATED") < F.lit(dt.datetime(2024, 3, 1))))) == _rows(state)
+
+
+def test_job_runs_again_and_takes_late_loads(spark, tmp_path):
+    # Made-up loads: day 2 and a second file of day 3 arrive after day 3; one file names no day.
+    def rows(names):
+        at = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
+        made = [{"id": f"{n}-{i}", "name": n, "DT_CREATED": at, "DT_UPDATED": at, "ingest_file_name": n} for n in names for i in (1, 2)]
+        return spark.createDataFrame([{f.name: r.get(f.name) for f in S.RAW_SCHEMA} for r in made], S.RAW_SCHEMA)
+
+    first = ["x/load_date=2024-05-01/a", "x/load_date=2024-05-03/a", "x/none/a"]
+    path = str(tmp_path / "brewery_raw.parquet")
+    rows(first).write.parquet(path)
+    root = str(tmp_path / "root")
+    assert I.incremental_silver_merge(spark, str(tmp_path), root).count() == 6
+    assert I.incremental_silver_merge(spark, str(tmp_path), root).count() == 6
+    rows(["x/load_date=2024-05-02/a", "x/load_date=2024-05-03/b"]).write.mode("append").parquet(path)
+    got = I.incremental_silver_merge(spark, str(tmp_path), root)
+    assert _rows(got) == _rows(L.silver(raw_listings(spark, str(tmp_path)), at=I.RUN_AT)) and got.count() == 10
