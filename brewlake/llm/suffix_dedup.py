@@ -212,6 +212,9 @@ def remove_repeated(docs: DataFrame, size: int = 200, key: str = "doc_id", text:
     texts = docs.select(row.alias("row"), content.alias("text"))
     schema = "row long, anchor long, body long, first int, place int, n int"
     segments = stage(texts.mapInPandas(list_segments(size), schema), "segments")
+    # Only segments whose anchor occurs again can hold repeated strings.
+    again = segments.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    segments = stage(segments.join(stage(again, "anchors"), "anchor", "left_semi"), "segments")
     bodies = segments.groupBy("anchor", "body").agg(
         F.count("*").alias("copies"), F.min(F.struct("row", "first", "place", "n")).alias("at")
     )
