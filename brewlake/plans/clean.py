@@ -13,16 +13,19 @@ from brewlake import schema as S
 from brewlake.operators.aggregates import side_by_side
 from brewlake.operators.cleaning import latest_per_key, sanitize
 from brewlake.plans import layers as L
-from brewlake.plans.reports import RUN_AT, silver_from
+from brewlake.plans.reports import RUN_AT, silver_from, store_silver
 from brewlake.plans.sql_common import RAW_COLUMNS, SILVER_SQL, newest_rows_sql, with_silver
 from brewlake.session import work_dir
 from brewlake.sources.folder import raw_listings
 from brewlake.sources.tables import TableSpec, read_layer, write_partitioned
 
 
-def clean_to_silver(spark: SparkSession, folder: str, at: _dt.datetime | None = RUN_AT) -> DataFrame:
-    """Clean layer: one row per raw listing id, newest version, cleaned."""
-    return silver_from(spark, folder, at)
+def clean_to_silver(
+    spark: SparkSession, folder: str, at: _dt.datetime | None = RUN_AT, root: str | None = None
+) -> DataFrame:
+    """Clean layer: one row per raw listing id, newest version, cleaned; stored
+    under ``root`` by country and province, registered, and returned as stored."""
+    return read_layer(spark, store_silver(spark, folder, root, at).silver)
 
 
 CLEAN_TO_SILVER_SQL = SILVER_SQL

@@ -9,6 +9,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from brewlake.plans import layers as L
 from brewlake.plans.reports import RUN_AT
 from brewlake.plans.sql_common import RUN_AT_SQL
 from brewlake.schema import SOURCE_COLUMNS
@@ -18,9 +19,17 @@ from brewlake.sources.folder import recorded_pages
 from brewlake.sources.tables import TableSpec, read_layer, write_replace_schema
 
 
-def bronze_from_pages(spark: SparkSession, folder: str, at: _dt.datetime | None = RUN_AT) -> DataFrame:
-    """Bronze rows from recorded responses, accepting complete runs only."""
-    return P.bronze_records(recorded_pages(spark, folder), at)
+def bronze_from_pages(
+    spark: SparkSession, folder: str, at: _dt.datetime | None = RUN_AT, root: str | None = None
+) -> DataFrame:
+    """Bronze rows from recorded responses, accepting complete runs only. They
+    replace the bronze table under ``root`` (default: a fresh folder under the
+    shared checkpoint folder), unless no run is complete; the returned rows also
+    name their run, page and position."""
+    outcomes = P.decoded_outcomes(recorded_pages(spark, folder))
+    if not P.run_outcomes(outcomes).where("accepted").isEmpty():
+        L.store_bronze(outcomes, L.layer_tables(root or work_dir(spark, "layers")).bronze, at)
+    return P.accepted_records(outcomes, at)
 
 
 def bronze_from_pages_truncating(spark: SparkSession, folder: str, at: _dt.datetime | None = RUN_AT) -> DataFrame:

@@ -12,7 +12,9 @@ Jobs (read the stored earlier layer, write and register the next):
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Sequence
+import logging
+import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -199,11 +201,16 @@ def layer_tables(root: str, fmt: str = "parquet") -> LayerTables:
 def run_bronze(pages: DataFrame, spec: TableSpec, at: _dt.datetime | None = None) -> int:
     """Store bronze from recorded or freshly fetched responses, accepting only
     complete fetch runs. Fails before writing when no run is accepted.
-    Returns the number of rows written (observed during the write)."""
+    Returns the number of rows written."""
+    return store_bronze(P.decoded_outcomes(pages), spec, at)
+
+
+def store_bronze(outcomes: DataFrame, spec: TableSpec, at: _dt.datetime | None = None) -> int:
+    """:func:`run_bronze` from already decoded page outcomes; the rows are
+    counted during the write, and the count is logged."""
     from pyspark.sql import Observation
 
-    spark = pages.sparkSession
-    outcomes = P.decoded_outcomes(pages)
+    spark = outcomes.sparkSession
     run_status = P.run_outcomes(outcomes)
     if run_status.where("accepted").limit(1).count() == 0:
         raise P.FetchError("no fetch run is complete; bronze is left as it was")
@@ -211,7 +218,9 @@ def run_bronze(pages: DataFrame, spec: TableSpec, at: _dt.datetime | None = None
     obs = Observation("bronze_rows")
     write_replace_schema(rows.observe(obs, F.count(F.lit(1)).alias("rows")), spec)
     register_table(spark, spec)
-    return int(obs.get["rows"])
+    ingested = int(obs.get["rows"])
+    logging.getLogger(__name__).info("%d rows ingested into %s", ingested, spec.name)
+    return ingested
 
 
 def run_silver(spark: SparkSession, bronze_spec: TableSpec, spec: TableSpec, at: _dt.datetime | None = None, keys="id") -> None:
@@ -221,16 +230,39 @@ def run_silver(spark: SparkSession, bronze_spec: TableSpec, spec: TableSpec, at:
     register_table(spark, spec)
 
 
+def run_report(
+    spark: SparkSession, silver_spec: TableSpec, spec: TableSpec, report: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Rebuild one report from the stored silver, publish it and return it as
+    stored."""
+    write_snapshot(report(read_layer(spark, silver_spec)), spec)
+    register_table(spark, spec)
+    return read_layer(spark, spec)
+
+
 def run_gold(spark: SparkSession, silver_spec: TableSpec, tables: LayerTables) -> None:
     """Rebuild the three reports from the stored silver and publish them."""
-    s = read_layer(spark, silver_spec)
     for spec, report in (
         (tables.by_type_and_location, count_by_type_and_location),
         (tables.closed_by_country, closed_share_by_country),
         (tables.internet_presence, online_presence_by_type),
     ):
-        write_snapshot(report(s), spec)
-        register_table(spark, spec)
+        run_report(spark, silver_spec, spec, report)
+
+
+def refresh_from_api(
+    spark: SparkSession,
+    url: str,
+    root: str,
+    keys: str | Sequence[str] = "id",
+    at: _dt.datetime | None = None,
+    fetch: P.Fetch | None = None,
+) -> DataFrame:
+    """Fetch every page of the listings API at ``url`` and rebuild all five
+    tables from it; the responses are kept under ``<root>/PAGES``. A fetch that
+    stays incomplete raises and leaves all tables as they were."""
+    pages = P.read_pages(spark, url, f"{root.rstrip('/')}/PAGES/{uuid.uuid4().hex}", fetch=fetch)
+    return refresh_all(spark, pages, root, at, keys=keys)
 
 
 def refresh_all(
@@ -239,6 +271,7 @@ def refresh_all(
     root: str,
     at: _dt.datetime | None = None,
     fmt: str = "parquet",
+    keys: str | Sequence[str] = "id",
 ) -> DataFrame:
     """One run of the whole refresh: bronze from the responses, silver from
     the stored bronze, the three gold reports from the stored silver, each
@@ -250,7 +283,7 @@ def refresh_all(
     if at is None:
         at = _dt.datetime.now(_dt.timezone.utc)
     run_bronze(pages, tables.bronze, at)
-    run_silver(spark, tables.bronze, tables.silver, at)
+    run_silver(spark, tables.bronze, tables.silver, at, keys)
     run_gold(spark, tables.silver, tables)
     counts = None
     for spec in tables.all():

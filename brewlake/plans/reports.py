@@ -23,7 +23,9 @@ from brewlake.functions.metrics import percentage
 from brewlake.operators.aggregates import rate_by, side_by_side
 from brewlake.plans import layers as L
 from brewlake.plans.sql_common import with_silver
+from brewlake.session import work_dir
 from brewlake.sources.folder import raw_listings, type_codes
+from brewlake.sources.tables import register_table, write_partitioned
 
 # Stamp used by the repeatable runs of the jobs (pass ``at=None`` for the
 # current time instead).
@@ -35,6 +37,17 @@ def silver_from(spark: SparkSession, folder: str, at: _dt.datetime | None = RUN_
     return L.silver(raw_listings(spark, folder), at=at)
 
 
+def store_silver(
+    spark: SparkSession, folder: str, root: str | None = None, at: _dt.datetime | None = RUN_AT
+) -> L.LayerTables:
+    """Store silver from the folder's raw listings under ``root`` (default: a
+    fresh folder under the shared checkpoint folder) and register it."""
+    tables = L.layer_tables(root or work_dir(spark, "layers"))
+    write_partitioned(silver_from(spark, folder, at), tables.silver)
+    register_table(spark, tables.silver)
+    return tables
+
+
 def _pct_sql(part: str, whole: str) -> str:
     return f"round(CAST({part} AS DOUBLE) / nullif({whole}, 0) * 100, 2)"
 
@@ -42,9 +55,11 @@ def _pct_sql(part: str, whole: str) -> str:
 # ---------------------------------------------------------------------------
 
 
-def count_by_type_and_location(spark: SparkSession, folder: str) -> DataFrame:
-    """Listings per type, city, state or province and country."""
-    return L.count_by_type_and_location(silver_from(spark, folder))
+def count_by_type_and_location(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Listings per type, city, state or province and country, from stored
+    silver; the report is stored next to it, registered and returned."""
+    t = store_silver(spark, folder, root)
+    return L.run_report(spark, t.silver, t.by_type_and_location, L.count_by_type_and_location)
 
 
 COUNT_BY_TYPE_AND_LOCATION_SQL = with_silver(
@@ -54,9 +69,11 @@ FROM silver GROUP BY ALL"""
 )
 
 
-def closed_share_by_country(spark: SparkSession, folder: str) -> DataFrame:
-    """Per country: closed listings, all listings, percentage closed."""
-    return L.closed_share_by_country(silver_from(spark, folder))
+def closed_share_by_country(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Per country: closed listings, all listings, percentage closed; from
+    stored silver, stored and registered like it."""
+    t = store_silver(spark, folder, root)
+    return L.run_report(spark, t.silver, t.closed_by_country, L.closed_share_by_country)
 
 
 CLOSED_SHARE_BY_COUNTRY_SQL = with_silver(
@@ -68,9 +85,11 @@ FROM silver GROUP BY COUNTRY_NAME"""
 )
 
 
-def online_presence_by_type(spark: SparkSession, folder: str) -> DataFrame:
-    """Per type: listings, listings with website and phone, percentage."""
-    return L.online_presence_by_type(silver_from(spark, folder))
+def online_presence_by_type(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Per type: listings, listings with website and phone, percentage; from
+    stored silver, stored and registered like it."""
+    t = store_silver(spark, folder, root)
+    return L.run_report(spark, t.silver, t.internet_presence, L.online_presence_by_type)
 
 
 ONLINE_PRESENCE_BY_TYPE_SQL = with_silver(

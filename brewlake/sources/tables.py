@@ -17,6 +17,7 @@ place.
 from __future__ import annotations
 
 import json
+import re
 import time
 import uuid
 from collections.abc import Sequence
@@ -56,8 +57,12 @@ def _hadoop(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
-def _new_version(tag: str | None = None) -> str:
-    v = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+def _new_version(spark: SparkSession, spec: TableSpec, tag: str | None = None) -> str:
+    """A version that sorts after every committed one, also when this machine's
+    clock is behind the one that wrote them."""
+    versions = committed_versions(spark, spec)
+    after = int(versions[-1].split("-", 1)[0]) + 1 if versions else 0
+    v = f"{max(after, time.time_ns()):020d}-{uuid.uuid4().hex[:8]}"
     return f"{v}-{tag}" if tag else v
 
 
@@ -179,7 +184,7 @@ def _write(
             w = w.partitionBy(*partition_by)
         w.save(spec.path)
         return spec.path
-    location = f"{spec.path.rstrip('/')}/{SNAPSHOTS_DIR}/{_new_version(tag)}"
+    location = f"{spec.path.rstrip('/')}/{SNAPSHOTS_DIR}/{_new_version(spark, spec, tag)}"
     w = df.write.format(spec.format).mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -188,11 +193,6 @@ def _write(
     return location
 
 
-def version_of(location: str) -> str:
-    """The snapshot version named by a location returned from a write."""
-    return location.rstrip("/").rsplit("/", 1)[-1]
-
-
 def write_replace_schema(df: DataFrame, spec: TableSpec, tag: str | None = None) -> str:
     """Replace the table's rows and schema. Returns the new location."""
     return _write(df.sparkSession, df, spec, overwrite_schema=True, tag=tag)
@@ -220,26 +220,37 @@ def write_snapshot(df: DataFrame, spec: TableSpec, tag: str | None = None) -> st
 
 
 def register_table(spark: SparkSession, spec: TableSpec) -> None:
-    """Publish the current snapshot as a named external table for SQL."""
+    """Publish the current snapshot for SQL under the table's name: a view over
+    an external table of that snapshot. The view keeps the stored column order
+    (a partitioned table lists its partition columns last), and replacing it
+    switches readers at once."""
     loc = current_location(spark, spec)
     if loc is None:
         raise NoCommittedTableError(f"table {spec.name} has no committed data at {spec.path}")
     schema = stored_schema(spark, spec) or spec.schema
     if spark.catalog.tableExists(spec.name):
-        # Only an external entry (data elsewhere, as registered here) may be
-        # replaced; dropping a managed table would delete its data.
+        # Only an external entry (data elsewhere) may be replaced; dropping a
+        # managed table would delete its data.
         kind = spark.catalog.getTable(spec.name).tableType
         if kind not in ("EXTERNAL", "VIEW", "TEMPORARY"):
             raise ValueError(f"{spec.name} exists as a {kind.lower()} table; refusing to replace it")
-    spark.sql(f"DROP TABLE IF EXISTS `{spec.name}`")
+        if kind == "EXTERNAL":
+            spark.sql(f"DROP TABLE `{spec.name}`")
     if spec.format == "delta":
         spark.sql(f"CREATE TABLE `{spec.name}` USING delta LOCATION '{loc}'")
         return
+    snapshot = f"{spec.name}__{loc.rsplit('/', 1)[-1].replace('-', '_')}"
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     parts = ""
     if spec.partition_by:
         parts = " PARTITIONED BY (" + ", ".join(f"`{c}`" for c in spec.partition_by) + ")"
-    spark.sql(f"CREATE TABLE `{spec.name}` ({cols}) USING {spec.format}{parts} LOCATION '{loc}'")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS `{snapshot}` ({cols}) USING {spec.format}{parts} LOCATION '{loc}'")
     if spec.partition_by:
-        spark.sql(f"ALTER TABLE `{spec.name}` RECOVER PARTITIONS")
-    spark.sql(f"REFRESH TABLE `{spec.name}`")
+        spark.sql(f"ALTER TABLE `{snapshot}` RECOVER PARTITIONS")
+    names = ", ".join(f"`{f.name}`" for f in schema.fields)
+    spark.sql(f"CREATE OR REPLACE VIEW `{spec.name}` AS SELECT {names} FROM `{snapshot}`")
+    # Catalog entries of earlier snapshots go; their files stay.
+    ours = re.compile(rf"{re.escape(spec.name)}__\d{{20}}_[0-9a-f]{{8}}(_\w+)?", re.IGNORECASE)
+    for row in spark.sql(f"SHOW TABLES LIKE '{spec.name}__*'").collect():
+        if ours.fullmatch(row["tableName"]) and row["tableName"].lower() != snapshot.lower():
+            spark.sql(f"DROP TABLE IF EXISTS `{row['tableName']}`")
