@@ -4,9 +4,10 @@ Points are turned into unit vectors and bucketed into cubic cells of side
 ``c`` (in unit-sphere coordinates). Two points whose straight-line (chord)
 distance is at most ``c`` differ by at most ``c`` in every coordinate, so
 they fall into neighbouring cells: a probe only needs the 27 cells around
-its own. This holds uniformly over the sphere, with no special case at the
-poles or the date line. The probe side is replicated 27 times and joined to
-the build side on the cell key; the candidate set grows with the number of
+its own, or 14 of them when every unordered pair is wanted once. This holds
+uniformly over the sphere, with no special case at the poles or the date line.
+The probe side is replicated to those cells and joined to the build side on the
+cell key; the candidate set grows with the number of
 truly close points, not with the square of the data.
 """
 
@@ -15,12 +16,14 @@ from __future__ import annotations
 import math
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brewlake.functions.geo import EARTH_RADIUS_KM, haversine_km
 
 _OFFSETS = [list(o) for o in product((-1, 0, 1), repeat=3)]
+# A cell and one of every two opposite neighbours: enough for unordered pairs.
+_HALF_OFFSETS = [o for o in _OFFSETS if o >= [0, 0, 0]]
 
 
 def chord_for_km(km: float) -> float:
@@ -45,25 +48,31 @@ def with_cell(df: DataFrame, size: float) -> DataFrame:
     return df.withColumns({f"__c{a}": F.floor(F.col(f"__{a}") / F.lit(size)).cast("long") for a in "xyz"})
 
 
-def with_neighbour_cells(df: DataFrame, size: float) -> DataFrame:
-    """One row per neighbouring cell (27 per point) in ``__cx, __cy, __cz``."""
-    offsets = F.array(*[F.array(*[F.lit(v) for v in o]) for o in _OFFSETS])
+def with_neighbour_cells(df: DataFrame, size: float, offsets: list[list[int]]) -> DataFrame:
+    """One row per cell at ``offsets`` from the point's own in ``__cx, __cy,
+    __cz``; ``__home`` marks its own."""
+    offsets = F.array(*[F.array(*[F.lit(v) for v in o]) for o in offsets])
     base = with_cell(df, size)
     return (
         base.withColumn("__off", F.explode(offsets))
+        .withColumn("__home", F.col("__off") == F.array(F.lit(0), F.lit(0), F.lit(0)))
         .withColumns({f"__c{a}": F.col(f"__c{a}") + F.col("__off")[i] for i, a in enumerate("xyz")})
         .drop("__off")
     )
 
 
-def candidate_pairs(probe: DataFrame, build: DataFrame, size: float) -> DataFrame:
-    """All (probe, build) pairs whose cells are neighbours at ``size``, with
-    their great-circle distance ``distance_km``. Both inputs carry ``id``,
+def candidate_pairs(
+    probe: DataFrame, build: DataFrame, size: float, offsets: list[list[int]] = _OFFSETS
+) -> DataFrame:
+    """All (probe, build) pairs whose cells lie at ``offsets`` (default: are
+    neighbours) at ``size``, with their great-circle distance ``distance_km``
+    and whether they share a cell (``same_cell``). Both inputs carry ``id``,
     ``latitude``, ``longitude`` and the unit vector."""
-    p = with_neighbour_cells(probe, size).select(
+    p = with_neighbour_cells(probe, size, offsets).select(
         F.col("id").alias("probe_id"),
         F.col("latitude").alias("__plat"),
         F.col("longitude").alias("__plon"),
+        F.col("__home").alias("same_cell"),
         "__cx",
         "__cy",
         "__cz",
@@ -80,6 +89,7 @@ def candidate_pairs(probe: DataFrame, build: DataFrame, size: float) -> DataFram
     return pairs.select(
         "probe_id",
         "other_id",
+        "same_cell",
         haversine_km(F.col("__plat"), F.col("__plon"), F.col("__blat"), F.col("__blon")).alias("distance_km"),
     )
 
@@ -90,9 +100,13 @@ def pairs_within(points: DataFrame, km: float) -> DataFrame:
     small margin, so no qualifying pair is missed."""
     pts = with_unit_vector(points)
     size = chord_for_km(km) * (1 + 1e-6) + 1e-12
-    cand = candidate_pairs(pts, pts, size)
-    return cand.where((F.col("probe_id") < F.col("other_id")) & (F.col("distance_km") <= F.lit(km))).select(
-        F.col("probe_id").alias("left_id"), F.col("other_id").alias("right_id"), "distance_km"
+    cand = candidate_pairs(pts, pts, size, _HALF_OFFSETS)
+    # Two points in different cells meet once, in one cell twice.
+    once = ~F.col("same_cell") | (F.col("probe_id") < F.col("other_id"))
+    return cand.where(once & (F.col("distance_km") <= F.lit(km))).select(
+        F.least("probe_id", "other_id").alias("left_id"),
+        F.greatest("probe_id", "other_id").alias("right_id"),
+        "distance_km",
     )
 
 
@@ -142,9 +156,9 @@ def nearest_neighbours(points: DataFrame, start_km: float = 0.001, growth: float
     while True:
         final = size >= 2.0
         cand = candidate_pairs(pending, build, size).where(F.col("probe_id") != F.col("other_id"))
-        best = cand.groupBy("probe_id").agg(F.min("distance_km").alias("__d"))
+        least = F.min("distance_km").over(Window.partitionBy("probe_id"))
         near = (
-            cand.join(best, "probe_id")
+            cand.withColumn("__d", least)
             .where(F.col("distance_km") <= F.col("__d") * F.lit(1 + tie))
             .groupBy("probe_id")
             .agg(F.min("other_id").alias("nearest_id"), F.min("__d").alias("distance_km"))

@@ -1,9 +1,8 @@
 """Approximate statistics and sampling over the raw and clean layers.
 
-* Distinct counts use HyperLogLog++ (``approx_count_distinct``), which merges
-  per-partition sketches, so no group's values are ever gathered in one
-  place. Groups whose estimate is small are then counted exactly (their
-  distinct values are few by definition), so small counts are exact.
+* Distinct counts use theta sketches, which are merged across partitions, so no
+  group's values are ever gathered in one place. A sketch that is not full
+  holds every distinct value's hash, so small counts are exact.
 * Quantiles of listings per city use Greenwald-Khanna sketches
   (``percentile_approx``) over the per-city counts.
 * Heavy-hitter cities are found from the per-city counts, which a partial
@@ -21,34 +20,20 @@ from brewlake.functions.text import clean_country
 from brewlake.plans.reports import silver_from
 from brewlake.sources.folder import raw_listings
 
-# Relative standard deviation of the HyperLogLog++ sketches.
-SKETCH_RSD = 0.01
-
-# Groups whose estimate is below this are recounted exactly.
-EXACT_BELOW = 1000
+# Base-2 logarithm of the hashes a distinct-count sketch keeps: exact up to about
+# 16,000 values, with a relative standard error below 1% beyond.
+SKETCH_BITS = 14
 
 # Rank accuracy of the quantile sketches (rank error at most n / accuracy).
 QUANTILE_ACCURACY = 10_000
 
 
 def distinct_per_group(df: DataFrame, group: str, value: Column, alias: str) -> DataFrame:
-    """Approximate distinct non-NULL ``value`` per ``group``, exact for
-    groups with a small estimate.
-
-    The exact pass only touches rows of the small groups (a semi-join with
-    their short list), and their distinct pairs are few by construction."""
-    df = df.select(F.col(group).alias("__g"), value.alias("__v"))
-    approx = df.groupBy("__g").agg(F.approx_count_distinct("__v", SKETCH_RSD).alias("__est"))
-    small = approx.where(F.col("__est") < EXACT_BELOW).select("__g")
-    exact = (
-        df.join(small, df["__g"].eqNullSafe(small["__g"]), "left_semi")
-        .groupBy("__g")
-        .agg(F.count_distinct("__v").alias("__exact"))
-    )
-    joined = approx.join(exact, approx["__g"].eqNullSafe(exact["__g"]), "left").select(approx["__g"], "__est", "__exact")
-    return joined.select(
-        F.col("__g").alias(group), F.coalesce(F.col("__exact"), F.col("__est")).cast("long").alias(alias)
-    )
+    """Approximate distinct non-NULL text ``value`` per ``group``, in one pass."""
+    # Sketches skip empty strings, so every value gets a first character.
+    marked = df.select(F.col(group), F.concat(F.lit("="), value).alias("__v"))
+    estimate = F.theta_sketch_estimate(F.theta_sketch_agg("__v", SKETCH_BITS))
+    return marked.groupBy(group).agg(F.coalesce(estimate, F.lit(0)).cast("long").alias(alias))
 
 
 def approx_distinct_ids_by_country(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every session of this library expects: UTC session time (stamps
 # are UTC), adaptive execution with skew splitting and partition coalescing.
@@ -83,3 +83,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/brewlake-{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def stored_once(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to a fresh shared folder and read back, for tables that
+    several branches of a job read: each branch then scans only its columns."""
+    path = work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
