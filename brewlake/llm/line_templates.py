@@ -3,9 +3,11 @@
 Lines are sorted into a tree of fixed depth: first by their number of tokens,
 then by their first ``DEPTH`` tokens, where a token with a digit counts as
 variable. In each leaf, a position whose most frequent token is held by at
-least half of the lines is constant, the others are variable; lines that agree
-with ``similarity`` of the leaf's constants share its template, others keep
-their own text (digits generalised) as template. A template found in
+least half of the lines is constant, the others are variable. The first
+``DEPTH`` tokens are the same throughout a leaf and say nothing about its lines,
+so only the positions after them count: if at least half of those are constant,
+lines that agree with ``similarity`` of the constants share the leaf's template.
+Other lines keep their own text (digits generalised) as template. A template found in
 ``min_docs`` documents with different texts is recurring. Its lines are dropped
 from every document except the one with the smallest key, so no passage
 disappears from the corpus altogether.
@@ -83,9 +85,9 @@ def recurring_lines(
     lines = parsed.join(leaves.select("leaf"), "leaf", "left_semi").select("doc", "content", "no", "leaf", tokens.alias("tokens"))
     lines = stage(lines, "lines")
     templates = stage(leaf_templates(lines, leaves), "templates")
-    agree = F.size(F.filter(F.arrays_zip("tokens", "template"), lambda z: z["tokens"] == z["template"]))
-    constants = F.size(F.filter("template", lambda t: t.isNotNull()))
-    member = (agree >= similarity * constants) & (2 * constants >= F.size("template"))
+    agree = F.size(F.filter(F.arrays_zip("tokens", "template"), lambda z, i: (i >= DEPTH) & (z["tokens"] == z["template"])))
+    constants = F.size(F.filter("template", lambda t, i: (i >= DEPTH) & t.isNotNull()))
+    member = (constants > 0) & (agree >= similarity * constants) & (2 * constants >= F.size("template") - DEPTH)
     # Lines of mostly variable tokens, such as rows of numbers, have no template.
     worded = 2 * F.size(F.filter("tokens", lambda t: t != VARIABLE)) >= F.size("tokens")
     template = F.when(member, F.xxhash64("leaf")).when(worded, F.xxhash64("leaf", "tokens"))

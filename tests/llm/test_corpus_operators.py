@@ -241,6 +241,18 @@ def test_templates_recur_across_documents(spark):
     assert got[1].text == "\n".join(rows[1][1].split("\n")[::2]) and got[100].text is None
 
 
+def dropped_lines(spark, lines: list[str], **options) -> list[int]:
+    """``n_dropped`` of documents that hold one of the lines and a line of their own."""
+    rows = [(i, f"{line}\n{words(9)}", "en", "s", 0) for i, line in enumerate(lines)]
+    out = line_templates.drop_recurring_lines(spark.createDataFrame(rows, DOCS), **options)
+    return [r.n_dropped for r in out.orderBy("doc_id").collect()]
+
+
+def test_lines_that_only_begin_alike_stay(spark):
+    assert sum(dropped_lines(spark, [f"This is a {chr(97 + i)}x {chr(97 + i)}y." for i in range(20)])) == 0
+    assert sum(dropped_lines(spark, [f"This is a {chr(97 + i)}x" for i in range(20)])) == 0
+
+
 def test_languages_by_text_and_surroundings(spark):
     # Made-up languages with their own letters.
     def say(letters, n):
