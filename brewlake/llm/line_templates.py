@@ -8,7 +8,8 @@ least half of the lines is constant, the others are variable. The first
 so only the positions after them count: if at least half of those are constant,
 lines that agree with ``similarity`` of the constants share the leaf's template.
 Other lines keep their own text (digits generalised) as template. A template found in
-``min_docs`` documents with different texts is recurring. Its lines are dropped
+``min_docs`` documents with different texts is recurring, and so is a line of
+more than ``passage`` words that two different texts hold word for word. Such lines are dropped
 from every document except the one with the smallest key, so no passage
 disappears from the corpus altogether.
 
@@ -24,25 +25,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brewlake.llm.common import let, stage, words_of
+from brewlake.llm.common import WORD, let, stage, words_of
 
 DEPTH = 3
 VARIABLE = "<*>"
+NO_LEAF = 0
 
 
 def parsed_lines(docs: DataFrame, key: str, text: str, min_tokens: int) -> DataFrame:
-    """One row per line: the document, the line's number and text, and its leaf
-    of the tree."""
+    """One row per line with words: the document, the line's number and text,
+    how many words it has, a hash of them, and its leaf of the tree
+    (:data:`NO_LEAF` below ``min_tokens``)."""
     lines = docs.where(F.col(key).isNotNull()).select(
         F.col(key).alias("doc"), F.xxhash64(text).alias("content"), F.posexplode(F.split(text, "\n")).alias("no", "line")
     )
 
-    def leaf(tokens):
-        return F.when(
-            F.size(tokens) >= min_tokens, F.xxhash64(F.size(tokens), *[masked(F.get(tokens, F.lit(i))) for i in range(DEPTH)])
+    def parts(tokens):
+        start = F.xxhash64(F.size(tokens), *[masked(F.get(tokens, F.lit(i))) for i in range(DEPTH)])
+        return F.struct(
+            F.size(tokens).alias("size"),
+            F.xxhash64(tokens).alias("wording"),
+            F.when(F.size(tokens) >= min_tokens, start).otherwise(NO_LEAF).alias("leaf"),
         )
 
-    return lines.withColumn("leaf", let(words_of(F.col("line")), leaf)).where(F.col("leaf").isNotNull())
+    parsed = lines.where(F.col("line").rlike(WORD)).withColumn("parts", let(words_of(F.col("line")), parts))
+    # A leaf that cannot be null keeps joins from parsing every line twice to test for nulls.
+    leaf = F.coalesce("parts.leaf", F.lit(NO_LEAF))
+    return parsed.select("doc", "content", "no", "line", "parts.size", "parts.wording", leaf.alias("leaf"))
 
 
 def masked(token):
@@ -76,11 +85,14 @@ def recurring_lines(
     text: str = "text",
     min_docs: int = 10,
     min_tokens: int = 4,
+    passage: int = 50,
     similarity: float = 0.8,
 ) -> DataFrame:
     """``(doc, content, dropped)``: numbers of the lines to drop per document."""
     parsed = parsed_lines(docs, key, text, min_tokens)
-    leaves = stage(parsed.groupBy("leaf").agg(F.count("*").alias("all")).where(F.col("all") >= min_docs), "leaves")
+    hashed = stage(parsed.drop("line"), "lines")
+    leaves = hashed.where(F.col("leaf") != NO_LEAF).groupBy("leaf").agg(F.count("*").alias("all"))
+    leaves = stage(leaves.where(F.col("all") >= min_docs), "leaves")
     tokens = F.transform(words_of(F.col("line")), masked)
     lines = parsed.join(leaves.select("leaf"), "leaf", "left_semi").select("doc", "content", "no", "leaf", tokens.alias("tokens"))
     lines = stage(lines, "lines")
@@ -92,13 +104,15 @@ def recurring_lines(
     worded = 2 * F.size(F.filter("tokens", lambda t: t != VARIABLE)) >= F.size("tokens")
     template = F.when(member, F.xxhash64("leaf")).when(worded, F.xxhash64("leaf", "tokens"))
     named = lines.join(templates, "leaf").select("doc", "content", "no", template.alias("template")).where("template is not null")
-    named = stage(named, "lines")
+    needed = F.when(F.col("size") > passage, 2).otherwise(min_docs)
+    exact = hashed.where(F.col("size") > passage).select("doc", "content", "no", F.col("wording").alias("template"), needed.alias("needed"))
+    named = stage(named.withColumn("needed", F.lit(min_docs)).unionByName(exact), "lines")
     recurring = (
-        named.groupBy("template", "content")
+        named.groupBy("template", "needed", "content")
         .agg(F.min("doc").alias("first"))
-        .groupBy("template")
+        .groupBy("template", "needed")
         .agg(F.count("*").alias("docs"), F.min("first").alias("first"))
-        .where(F.col("docs") >= min_docs)
+        .where(F.col("docs") >= F.col("needed"))
         .select("template", "first")
     )
     return (

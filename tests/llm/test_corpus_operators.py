@@ -253,6 +253,11 @@ def test_lines_that_only_begin_alike_stay(spark):
     assert sum(dropped_lines(spark, [f"This is a {chr(97 + i)}x" for i in range(20)])) == 0
 
 
+def test_long_lines_recur_from_the_second_text_on(spark):
+    assert dropped_lines(spark, [words(51)] * 3) == [0, 1, 1]
+    assert dropped_lines(spark, [words(50)] * 3) == [0, 0, 0]
+
+
 def test_languages_by_text_and_surroundings(spark):
     # Made-up languages with their own letters.
     def say(letters, n):
