@@ -7,17 +7,21 @@ least half of the lines is constant, the others are variable. The first
 ``DEPTH`` tokens are the same throughout a leaf and say nothing about its lines,
 so only the positions after them count: if at least half of those are constant,
 lines that agree with ``similarity`` of the constants share the leaf's template.
-Other lines keep their own text (digits generalised) as template. A template found in
-``min_docs`` documents with different texts is recurring, and so is a line of
-more than ``passage`` words that two different texts hold word for word. Such lines are dropped
-from every document except the one with the smallest key, so no passage
-disappears from the corpus altogether.
+Other lines keep their own text (digits generalised) as template, unless most
+of their tokens hold digits. Besides, every line counts by its exact words,
+however short or numeric it is.
+
+A template or wording found in ``min_docs`` documents with different texts is
+recurring; for a line of more than ``passage`` words, two different texts that
+hold it word for word are enough. Recurring lines are dropped from every
+document except the one with the smallest key, so no passage disappears from
+the corpus altogether.
 
 All steps are DataFrame expressions; only leaves with enough lines are broken
-up into tokens. Odd input: null texts stay null; lines with fewer than
-``min_tokens`` tokens and documents without a key are left as they are; repeated
-rows are treated alike; other columns pass through, ``n_lines`` and
-``n_dropped`` are replaced; an empty table stays empty.
+up into tokens. Odd input: null texts stay null; blank lines and documents
+without a key are left as they are; repeated rows are treated alike; other
+columns pass through, ``n_lines`` and ``n_dropped`` are replaced; an empty
+table stays empty.
 """
 
 from __future__ import annotations
@@ -105,7 +109,7 @@ def recurring_lines(
     template = F.when(member, F.xxhash64("leaf")).when(worded, F.xxhash64("leaf", "tokens"))
     named = lines.join(templates, "leaf").select("doc", "content", "no", template.alias("template")).where("template is not null")
     needed = F.when(F.col("size") > passage, 2).otherwise(min_docs)
-    exact = hashed.where(F.col("size") > passage).select("doc", "content", "no", F.col("wording").alias("template"), needed.alias("needed"))
+    exact = hashed.select("doc", "content", "no", F.col("wording").alias("template"), needed.alias("needed"))
     named = stage(named.withColumn("needed", F.lit(min_docs)).unionByName(exact), "lines")
     recurring = (
         named.groupBy("template", "needed", "content")

@@ -258,6 +258,11 @@ def test_long_lines_recur_from_the_second_text_on(spark):
     assert dropped_lines(spark, [words(50)] * 3) == [0, 0, 0]
 
 
+def test_short_and_numeric_lines_recur_by_their_exact_words(spark):
+    lines = ["All rights reserved."] * 12 + ["10 20 30 40 50"] * 12 + [f"{i} {i + 1} {i + 2} {i + 3} 7" for i in range(12)] + [" "] * 12
+    assert dropped_lines(spark, lines) == [0, *[1] * 11, 0, *[1] * 11, *[0] * 24]
+
+
 def test_languages_by_text_and_surroundings(spark):
     # Made-up languages with their own letters.
     def say(letters, n):
