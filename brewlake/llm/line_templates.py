@@ -2,14 +2,15 @@
 
 Lines are sorted into a tree of fixed depth: first by their number of tokens,
 then by their first ``DEPTH`` tokens, where a token with a digit counts as
-variable. In each leaf, a position whose most frequent token is held by at
-least half of the lines is constant, the others are variable. The first
-``DEPTH`` tokens are the same throughout a leaf and say nothing about its lines,
-so only the positions after them count: if at least half of those are constant,
-lines that agree with ``similarity`` of the constants share the leaf's template.
-Other lines keep their own text (digits generalised) as template, unless most
-of their tokens hold digits. Besides, every line counts by its exact words,
-however short or numeric it is.
+variable. A leaf can hold many templates. The first tokens are the same
+throughout a leaf and say nothing about its lines, so each line is described by
+the tokens after them: of these, the half that most lines of the leaf hold at
+the same positions (two at least) are constant and make up the line's template,
+and the others vary. Tokens are taken by their number of lines because the
+words of a template are more frequent than the values put into it. Lines without
+enough frequent tokens have their own text (digits generalised) as template, and
+lines in which most tokens hold digits have none. Besides, every line counts by
+its exact words, however short or numeric it is.
 
 A template or wording found in ``min_docs`` documents with different texts is
 recurring; for a line of more than ``passage`` words, two different texts that
@@ -62,24 +63,25 @@ def masked(token):
     return F.when(token.rlike("[0-9]"), VARIABLE).otherwise(token)
 
 
-def leaf_templates(lines: DataFrame, leaves: DataFrame) -> DataFrame:
-    """``(leaf, template)`` of ``leaves(leaf, all)``, which count their lines:
-    the constant tokens by position, null where variable."""
-    variants = lines.groupBy("leaf", "tokens").agg(F.count("*").alias("n"))
-    held = (
-        variants.join(leaves, "leaf")
-        .select("leaf", "all", "n", F.posexplode("tokens").alias("at", "token"))
-        .groupBy("leaf", "all", "at", "token")
-        .agg(F.sum("n").alias("n"))
+def shared_templates(lines: DataFrame, min_docs: int) -> DataFrame:
+    """``(variant, shared)`` for ``lines(variant, leaf, tokens)``: the template
+    of every variant that has enough frequent tokens after the first ones."""
+    variants = stage(lines.groupBy("variant", "leaf", "tokens").agg(F.count("*").alias("n")), "templates")
+    after = F.size("tokens") - DEPTH
+    fixed = F.least(after, F.greatest(F.lit(2), F.ceil(after / 2))).cast("int")
+    tokens = (
+        variants.select("variant", "leaf", "n", fixed.alias("fixed"), F.posexplode("tokens").alias("at", "token"))
+        .where((F.col("at") >= DEPTH) & (F.col("token") != VARIABLE))
+        .select("variant", "leaf", "n", "fixed", F.xxhash64("leaf", "at", "token").alias("held"))
     )
-    constant = F.when((2 * F.col("top.n") >= F.col("all")) & (F.col("top.token") != VARIABLE), F.col("top.token"))
+    frequent = stage(tokens.groupBy("held").agg(F.sum("n").alias("all")).where(F.col("all") >= min_docs), "templates")
+    by_count = F.sort_array(F.collect_list(F.struct("all", "held")), asc=False)
     return (
-        held.groupBy("leaf", "all", "at")
-        .agg(F.max(F.struct("n", "token")).alias("top"))
-        .select("leaf", "at", constant.alias("token"))
-        .groupBy("leaf")
-        .agg(F.sort_array(F.collect_list(F.struct("at", "token"))).alias("t"))
-        .select("leaf", F.col("t.token").alias("template"))
+        tokens.join(frequent, "held")
+        .groupBy("variant", "leaf", "fixed")
+        .agg(by_count.alias("held"))
+        .where(F.size("held") >= F.col("fixed"))
+        .select("variant", F.xxhash64("leaf", F.sort_array(F.slice("held.held", F.lit(1), F.col("fixed")))).alias("shared"))
     )
 
 
@@ -90,7 +92,6 @@ def recurring_lines(
     min_docs: int = 10,
     min_tokens: int = 4,
     passage: int = 50,
-    similarity: float = 0.8,
 ) -> DataFrame:
     """``(doc, content, dropped)``: numbers of the lines to drop per document."""
     parsed = parsed_lines(docs, key, text, min_tokens)
@@ -99,15 +100,11 @@ def recurring_lines(
     leaves = stage(leaves.where(F.col("all") >= min_docs), "leaves")
     tokens = F.transform(words_of(F.col("line")), masked)
     lines = parsed.join(leaves.select("leaf"), "leaf", "left_semi").select("doc", "content", "no", "leaf", tokens.alias("tokens"))
-    lines = stage(lines, "lines")
-    templates = stage(leaf_templates(lines, leaves), "templates")
-    agree = F.size(F.filter(F.arrays_zip("tokens", "template"), lambda z, i: (i >= DEPTH) & (z["tokens"] == z["template"])))
-    constants = F.size(F.filter("template", lambda t, i: (i >= DEPTH) & t.isNotNull()))
-    member = (constants > 0) & (agree >= similarity * constants) & (2 * constants >= F.size("template") - DEPTH)
     # Lines of mostly variable tokens, such as rows of numbers, have no template.
     worded = 2 * F.size(F.filter("tokens", lambda t: t != VARIABLE)) >= F.size("tokens")
-    template = F.when(member, F.xxhash64("leaf")).when(worded, F.xxhash64("leaf", "tokens"))
-    named = lines.join(templates, "leaf").select("doc", "content", "no", template.alias("template")).where("template is not null")
+    lines = stage(lines.withColumn("variant", F.when(worded, F.xxhash64("leaf", "tokens"))), "lines").where("variant is not null")
+    templates = stage(shared_templates(lines, min_docs), "templates")
+    named = lines.join(templates, "variant", "left").select("doc", "content", "no", F.coalesce("shared", "variant").alias("template"))
     needed = F.when(F.col("size") > passage, 2).otherwise(min_docs)
     exact = hashed.select("doc", "content", "no", F.col("wording").alias("template"), needed.alias("needed"))
     named = stage(named.withColumn("needed", F.lit(min_docs)).unionByName(exact), "lines")

@@ -263,6 +263,14 @@ def test_short_and_numeric_lines_recur_by_their_exact_words(spark):
     assert dropped_lines(spark, lines) == [0, *[1] * 11, 0, *[1] * 11, *[0] * 24]
 
 
+def test_templates_are_found_among_other_lines_of_their_leaf(spark):
+    # Made-up names and sentences.
+    names = [f"This is a post by {chr(97 + i)}nna {chr(97 + i)}mith" for i in range(12)]
+    photos = [f"This is a photo from {chr(97 + i)}ome {chr(97 + i)}treet" for i in range(12)]
+    others = [f"This is a {' '.join(chr(97 + i % 26) + chr(97 + i // 26) + c for c in 'wxyz')}" for i in range(60)]
+    assert dropped_lines(spark, names + photos + others) == [0, *[1] * 11, 0, *[1] * 11, *[0] * 60]
+
+
 def test_languages_by_text_and_surroundings(spark):
     # Made-up languages with their own letters.
     def say(letters, n):
