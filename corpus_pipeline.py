@@ -34,11 +34,16 @@ def drop_template_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of every near-duplicate group; rows
-    without an id stay."""
-    groups = simhash.near_duplicates(docs, shingle=4, max_bits=4)
-    dropped = stage(groups.where("doc_id != component_id").select("doc_id").distinct(), "pipeline")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """One row of every near-duplicate group: the one with the smallest id, and
+    of several texts with that id, one text; rows without an id stay."""
+    row = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.xxhash64("text").alias("content")))
+    marked = docs.withColumn("__row", row)
+    groups = simhash.near_duplicates(marked, shingle=4, max_bits=4, key="__row")
+    dropped = stage(groups.where("__row != component_id").select("__row").distinct(), "pipeline")
+    # Rows without an id get a number of their own, so that they are not taken for equal.
+    own = F.when(F.col("__row").isNull(), F.monotonically_increasing_id())
+    kept = marked.join(dropped, "__row", "left_anti").withColumn("__own", own)
+    return kept.dropDuplicates(["__row", "__own"]).select(docs.columns)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from brewlake.llm import (
     backoff_lm,
     decontamination,
@@ -116,6 +117,14 @@ def test_near_duplicates_of_odd_texts(docs):
     assert got[5].component_id == 4
 
 
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    copied, other, last = words(80), words(80), words(80)
+    rows = [(1, copied), (1, copied), (2, copied), (2, other), (None, last), (None, last)]
+    table = spark.createDataFrame([(i, t, "en", "s", 0) for i, t in rows], DOCS)
+    kept = corpus_pipeline.keep_one_of_each_group(spark, table, "").collect()
+    assert Counter((r.doc_id, r.text) for r in kept) == Counter([(1, copied), (2, other), (None, last), (None, last)])
+
+
 def test_benchmark_passages_match_brute_force(spark, docs):
     base = docs.where("doc_id = 4").first().text
     items = [(1, " ".join(base.split()[10:40]).upper()), (2, "ONE"), (3, None), (None, words(20)), (1, words(14))]
