@@ -10,6 +10,7 @@ from brewlake.llm import (
     backoff_lm,
     decontamination,
     language_id,
+    license_scan,
     line_templates,
     quality_rules,
     secret_ledger,
@@ -141,3 +142,22 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence phrases and notices in every document. The score is the best
+    match with a notice; a phrase that stands word for word counts as 1."""
+    docs = license_scan.find_licenses(table(spark, folder, "documents").select("doc_id", "text"))
+    base, starts = F.col("phrases.label"), F.col("phrases.start")
+    return docs.select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct(base)), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union(base, F.col("licenses.label"))), ",").alias("labels"),
+        F.when(F.size("phrases") > 0, 1.0)
+        .otherwise(F.coalesce(F.array_max("licenses.containment"), F.lit(0.0)))
+        .alias("score"),
+    )
