@@ -27,7 +27,6 @@ from pyspark.sql import types as T
 
 from brewlake import schema as S
 from brewlake.functions.text import load_date
-from brewlake.operators.cleaning import latest_per_key
 from brewlake.plans import layers as L
 from brewlake.plans.reports import RUN_AT
 from brewlake.plans.sql_common import SILVER_SQL
@@ -38,6 +37,7 @@ from brewlake.sources.tables import TableSpec, read_layer, write_partitioned
 
 LOAD_TAG = "load-"
 UNDATED = "undated"
+NUMBER_WIDTH = 12
 
 
 def merge_state(root: str) -> KeyedSnapshots:
@@ -48,14 +48,7 @@ def merge_state(root: str) -> KeyedSnapshots:
 def applied_loads(spark: SparkSession, state: KeyedSnapshots) -> list[str]:
     """Days of the loads committed into the merge state, in order (loads
     folded into the base are summarised by the base's last day)."""
-    return [t[len(LOAD_TAG):] for t in state.tags(spark) if t.startswith(LOAD_TAG)]
-
-
-def merge_load(state: DataFrame | None, load_rows: DataFrame, keys: str = "id") -> DataFrame:
-    """The merge state after one load: per key, the newest of the stored
-    winner and the load's rows."""
-    both = load_rows if state is None else state.unionByName(load_rows)
-    return latest_per_key(both, keys)
+    return [t[len(LOAD_TAG) + NUMBER_WIDTH + 1 :] for t in state.tags(spark) if t.startswith(LOAD_TAG)]
 
 
 def not_applied(spark: SparkSession, raw: DataFrame, state: KeyedSnapshots) -> DataFrame:
@@ -83,10 +76,10 @@ def pending_loads(raw: DataFrame) -> list[str]:
 
 
 def next_tag(last: str | None, day: str) -> str:
-    """A tag for ``day`` that sorts after all tags committed before, also when
-    the day is earlier than theirs."""
-    tag = f"{LOAD_TAG}{day}"
-    return tag if last is None or tag > last else f"{last}+{day}"
+    """A tag for ``day`` with the next running number, so that it sorts after the
+    last committed one whatever their days."""
+    number = int(last[len(LOAD_TAG) :][:NUMBER_WIDTH]) + 1 if last else 1
+    return f"{LOAD_TAG}{number:0{NUMBER_WIDTH}d}-{day}"
 
 
 def stage_by_load(raw: DataFrame, path: str) -> DataFrame:

@@ -13,7 +13,7 @@ from brewlake.plans import layers as L
 from brewlake.plans.reports import RUN_AT
 from brewlake.plans.sql_common import RUN_AT_SQL
 from brewlake.schema import SOURCE_COLUMNS
-from brewlake.session import work_dir
+from brewlake.session import stored_once, work_dir
 from brewlake.sources import pages as P
 from brewlake.sources.folder import recorded_pages
 from brewlake.sources.tables import TableSpec, read_layer, write_replace_schema
@@ -27,9 +27,10 @@ def bronze_from_pages(
     shared checkpoint folder), unless no run is complete; the returned rows also
     name their run, page and position."""
     outcomes = P.decoded_outcomes(recorded_pages(spark, folder))
+    records = stored_once(P.accepted_records(outcomes, at), "records")
     if not P.run_outcomes(outcomes).where("accepted").isEmpty():
-        L.store_bronze(outcomes, L.layer_tables(root or work_dir(spark, "layers")).bronze, at)
-    return P.accepted_records(outcomes, at)
+        L.store_bronze(records, L.layer_tables(root or work_dir(spark, "layers")).bronze, at)
+    return records
 
 
 def bronze_from_pages_truncating(spark: SparkSession, folder: str, at: _dt.datetime | None = RUN_AT) -> DataFrame:

@@ -202,19 +202,19 @@ def run_bronze(pages: DataFrame, spec: TableSpec, at: _dt.datetime | None = None
     """Store bronze from recorded or freshly fetched responses, accepting only
     complete fetch runs. Fails before writing when no run is accepted.
     Returns the number of rows written."""
-    return store_bronze(P.decoded_outcomes(pages), spec, at)
+    outcomes = P.decoded_outcomes(pages)
+    if P.run_outcomes(outcomes).where("accepted").isEmpty():
+        raise P.FetchError("no fetch run is complete; bronze is left as it was")
+    return store_bronze(P.accepted_records(outcomes, at), spec, at)
 
 
-def store_bronze(outcomes: DataFrame, spec: TableSpec, at: _dt.datetime | None = None) -> int:
-    """:func:`run_bronze` from already decoded page outcomes; the rows are
+def store_bronze(records: DataFrame, spec: TableSpec, at: _dt.datetime | None = None) -> int:
+    """Replace bronze with already decoded records and register it; the rows are
     counted during the write, and the count is logged."""
     from pyspark.sql import Observation
 
-    spark = outcomes.sparkSession
-    run_status = P.run_outcomes(outcomes)
-    if run_status.where("accepted").limit(1).count() == 0:
-        raise P.FetchError("no fetch run is complete; bronze is left as it was")
-    rows = bronze(P.accepted_records(outcomes, at), at)
+    spark = records.sparkSession
+    rows = bronze(records, at)
     obs = Observation("bronze_rows")
     write_replace_schema(rows.observe(obs, F.count(F.lit(1)).alias("rows")), spec)
     register_table(spark, spec)
@@ -257,11 +257,13 @@ def refresh_from_api(
     keys: str | Sequence[str] = "id",
     at: _dt.datetime | None = None,
     fetch: P.Fetch | None = None,
+    answers: P.Answers | None = None,
 ) -> DataFrame:
     """Fetch every page of the listings API at ``url`` and rebuild all five
     tables from it; the responses are kept under ``<root>/PAGES``. A fetch that
-    stays incomplete raises and leaves all tables as they were."""
-    pages = P.read_pages(spark, url, f"{root.rstrip('/')}/PAGES/{uuid.uuid4().hex}", fetch=fetch)
+    stays incomplete raises and leaves all tables as they were. ``fetch`` and
+    ``answers`` are other ways to get pages (:func:`brewlake.sources.pages.read_pages`)."""
+    pages = P.read_pages(spark, url, f"{root.rstrip('/')}/PAGES/{uuid.uuid4().hex}", fetch=fetch, answers=answers)
     return refresh_all(spark, pages, root, at, keys=keys)
 
 

@@ -25,7 +25,7 @@ from brewlake.plans import layers as L
 from brewlake.plans.sql_common import with_silver
 from brewlake.session import work_dir
 from brewlake.sources.folder import raw_listings, type_codes
-from brewlake.sources.tables import register_table, write_partitioned
+from brewlake.sources.tables import committed_versions, register_table, write_partitioned
 
 # Stamp used by the repeatable runs of the jobs (pass ``at=None`` for the
 # current time instead).
@@ -48,6 +48,13 @@ def store_silver(
     return tables
 
 
+def stored_silver(spark: SparkSession, folder: str, root: str | None) -> L.LayerTables:
+    """The tables under ``root``; silver is stored first if it isn't there yet."""
+    if root and committed_versions(spark, L.layer_tables(root).silver):
+        return L.layer_tables(root)
+    return store_silver(spark, folder, root)
+
+
 def _pct_sql(part: str, whole: str) -> str:
     return f"round(CAST({part} AS DOUBLE) / nullif({whole}, 0) * 100, 2)"
 
@@ -58,7 +65,7 @@ def _pct_sql(part: str, whole: str) -> str:
 def count_by_type_and_location(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Listings per type, city, state or province and country, from stored
     silver; the report is stored next to it, registered and returned."""
-    t = store_silver(spark, folder, root)
+    t = stored_silver(spark, folder, root)
     return L.run_report(spark, t.silver, t.by_type_and_location, L.count_by_type_and_location)
 
 
@@ -72,7 +79,7 @@ FROM silver GROUP BY ALL"""
 def closed_share_by_country(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Per country: closed listings, all listings, percentage closed; from
     stored silver, stored and registered like it."""
-    t = store_silver(spark, folder, root)
+    t = stored_silver(spark, folder, root)
     return L.run_report(spark, t.silver, t.closed_by_country, L.closed_share_by_country)
 
 
@@ -88,7 +95,7 @@ FROM silver GROUP BY COUNTRY_NAME"""
 def online_presence_by_type(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Per type: listings, listings with website and phone, percentage; from
     stored silver, stored and registered like it."""
-    t = store_silver(spark, folder, root)
+    t = stored_silver(spark, folder, root)
     return L.run_report(spark, t.silver, t.internet_presence, L.online_presence_by_type)
 
 

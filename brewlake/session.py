@@ -17,6 +17,10 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # Small tables with many partition folders are written by all cores, and
+    # listing the folders takes few tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
@@ -39,6 +43,7 @@ def settings_for(input_bytes: int, target_partition_mb: int = 256) -> dict[str,
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": f"{target_partition_mb}m",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": f"{4 * target_partition_mb}m",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(max(32, min(10_000, partitions // 10))),
     }
 
 

@@ -185,7 +185,8 @@ def _write(
         w.save(spec.path)
         return spec.path
     location = f"{spec.path.rstrip('/')}/{SNAPSHOTS_DIR}/{_new_version(spark, spec, tag)}"
-    w = df.write.format(spec.format).mode("errorifexists")
+    # Tasks put their own files in place; nobody reads a snapshot before its commit file.
+    w = df.write.format(spec.format).mode("errorifexists").option("mapreduce.fileoutputcommitter.algorithm.version", "2")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.save(location)

@@ -37,27 +37,22 @@ def test_resume_reapply_and_compaction(spark, data_root):
     first = I.apply_loads(spark, staged, state, max_loads=5, compact_every=4)
     assert len(first) == 5
     base, upto = state.base_version(spark)
-    assert upto == f"load-{first[3]}" and [t for _, t in state.open_deltas(spark)] == [f"load-{first[4]}"]
+    assert upto.endswith(first[3]) and [t[-10:] for _, t in state.open_deltas(spark)] == [first[4]]
     assert I.applied_loads(spark, state) == [first[3], first[4]]
     rest = I.apply_loads(spark, staged, state, compact_every=4)
     assert len(rest) == 7 and I.apply_loads(spark, staged, state) == []
     before = _rows(state.current(spark))
     # The same load delivered again changes nothing.
     again = latest_per_key(raw.where(F.col("ingest_file_name").contains(f"load_date={rest[1]}")), "id")
-    state.commit(again, f"{I.LOAD_TAG}9999-12-31")
-    assert [t for _, t in state.open_deltas(spark)] == ["load-9999-12-31"]
+    tag = I.next_tag(state.tags(spark)[-1], rest[1])
+    state.commit(again, tag)
+    assert [t for _, t in state.open_deltas(spark)][-1] == tag
     assert _rows(state.current(spark)) == before
     silver = TableSpec("SILVER_I", f"{root}/silver", S.SILVER_SCHEMA, tuple(S.SILVER_PARTITION_COLUMNS))
     got = I.publish_silver(spark, state, silver, AT)
     assert _rows(got) == _rows(L.silver(raw, at=AT))
 
 
-def test_merge_load_keeps_newer_rows(spark, data_root):
-    raw = raw_listings(spark, f"{data_root}/sf0.001")
-    state = I.merge_load(None, raw)
-    assert _rows(I.merge_load(state, raw.where(F.col("DT_CREATED") < F.lit(dt.datetime(2024, 3, 1))))) == _rows(state)
-
-
 def test_job_runs_again_and_takes_late_loads(spark, tmp_path):
     # Made-up loads: day 2 and a second file of day 3 arrive after day 3; one file names no day.
     def rows(names):
@@ -74,3 +69,11 @@ def test_job_runs_again_and_takes_late_loads(spark, tmp_path):
     rows(["x/load_date=2024-05-02/a", "x/load_date=2024-05-03/b"]).write.mode("append").parquet(path)
     got = I.incremental_silver_merge(spark, str(tmp_path), root)
     assert _rows(got) == _rows(L.silver(raw_listings(spark, str(tmp_path)), at=I.RUN_AT)) and got.count() == 10
+
+
+def test_tags_of_late_and_undated_loads_stay_short_and_in_order():
+    late = [f"2024-03-{d:02d}" for d in range(30, 0, -1)]
+    tags = [I.next_tag(None, "2024-12-31")]
+    for day in [*late, I.UNDATED, *late]:
+        tags.append(I.next_tag(tags[-1], day))
+    assert tags == sorted(tags) and len(set(tags)) == 62 and max(map(len, tags)) < 40

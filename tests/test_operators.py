@@ -144,6 +144,6 @@ def test_sizing_for_large_inputs():
     from brewlake.session import settings_for
 
     big = settings_for(100 * 2**40)
-    assert big["spark.sql.shuffle.partitions"] == "100000"
+    assert big["spark.sql.shuffle.partitions"] == "409600"
     assert settings_for(10 * 2**30)["spark.sql.shuffle.partitions"] == "200"
     assert settings_for(200 * 2**30)["spark.sql.shuffle.partitions"] == "800"

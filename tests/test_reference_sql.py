@@ -17,6 +17,7 @@ MODULES = [
     "brewlake.plans.quality",
     "brewlake.plans.monitoring",
     "brewlake.plans.history",
+    "brewlake.plans.completion",
     "brewlake.plans.refresh",
     "brewlake.streaming.jobs",
     "brewlake.plans.geo",
