@@ -11,8 +11,8 @@ The posterior of a language multiplies four kinds of evidence:
   which are smoothed towards those of all texts.
 
 Declarations, suffixes, domains and hosts are counted with grouped sums, one
-row per group. Odd input: without text, markup or address, the other evidence
-decides; rows with null or repeated ids are each judged; without any labelled
+row per group. A text without trigrams counts for no language. Odd input: without
+text, markup or address, the other evidence decides; rows with null or repeated ids are each judged; without any labelled
 text no language is known and the result is null.
 """
 
@@ -35,12 +35,13 @@ PRIOR_WEIGHT = 20.0
 
 def trigram_cells(text: str | None) -> np.ndarray:
     """The hash cells of a text's byte trigrams, digits and punctuation read as
-    spaces."""
+    spaces; three spaces say nothing."""
     data = np.frombuffer(b" " + text.encode().lower() + b" ", np.uint8) if text else np.zeros(0, np.uint8)
     data = np.where((data >= 128) | ((data >= 97) & (data <= 122)), data, 32).astype(np.uint32)
     if len(data) < 3:
         return np.zeros(0, np.int64)
     code = data[:-2] << 16 | data[1:-1] << 8 | data[2:]
+    code = code[code != 0x202020]
     return ((code * np.uint32(2654435761)) >> np.uint32(17)).astype(np.int64)
 
 
@@ -109,7 +110,8 @@ def identify_languages(rows: DataFrame, labelled: DataFrame, keep: list[str]) ->
         return rows.select(*keep, *none)
     k = len(languages)
     read = rows.select(*keep, "declared", "host", "suffix", text_evidence(F.col("text"), model).alias("evidence"))
-    best = F.array_position("evidence", F.array_max("evidence")) - 1
+    # Every trigram makes all languages less likely than 1.
+    best = F.when(F.array_max("evidence") < 0, F.array_position("evidence", F.array_max("evidence")) - 1)
     domain = F.substring_index("host", ".", -2)
     read = stage(read.withColumns({"best": best.cast("int"), "domain": domain}), "languages")
 

@@ -7,7 +7,11 @@ throughout a leaf and say nothing about its lines, so each line is described by
 the tokens after them: of these, the half that most lines of the leaf hold at
 the same positions (two at least) are constant and make up the line's template,
 and the others vary. Tokens are taken by their number of lines because the
-words of a template are more frequent than the values put into it. Lines without
+words of a template are more frequent than the values put into it. A template
+must say something of its own: among all its lines, the words that stay the same
+after the first tokens must include as many of ``TELLING`` characters or more as
+there are stretches that vary, so that function words which unrelated sentences
+share ("This is a map of the town") don't make a template. Lines without
 enough frequent tokens have their own text (digits generalised) as template, and
 lines in which most tokens hold digits have none. Besides, every line counts by
 its exact words, however short or numeric it is.
@@ -33,6 +37,7 @@ from pyspark.sql import functions as F
 from brewlake.llm.common import WORD, let, stage, words_of
 
 DEPTH = 3
+TELLING = 4
 VARIABLE = "<*>"
 NO_LEAF = 0
 
@@ -76,13 +81,31 @@ def shared_templates(lines: DataFrame, min_docs: int) -> DataFrame:
     )
     frequent = stage(tokens.groupBy("held").agg(F.sum("n").alias("all")).where(F.col("all") >= min_docs), "templates")
     by_count = F.sort_array(F.collect_list(F.struct("all", "held")), asc=False)
-    return (
+    named = (
         tokens.join(frequent, "held")
         .groupBy("variant", "leaf", "fixed")
         .agg(by_count.alias("held"))
         .where(F.size("held") >= F.col("fixed"))
         .select("variant", F.xxhash64("leaf", F.sort_array(F.slice("held.held", F.lit(1), F.col("fixed")))).alias("shared"))
     )
+    named = stage(named, "templates")
+    return named.join(telling_templates(variants.join(named, "variant").select("shared", "tokens")), "shared", "left_semi")
+
+
+def telling_templates(lines: DataFrame) -> DataFrame:
+    """The ``shared`` templates of ``lines(shared, tokens)`` with at least as many
+    telling words as stretches that vary."""
+    places = lines.select("shared", F.posexplode("tokens").alias("at", "token")).where(F.col("at") >= DEPTH)
+    same = (F.min("token") == F.max("token")) & (F.min("token") != VARIABLE)
+    places = places.groupBy("shared", "at").agg(same.alias("same"), (same & (F.length(F.min("token")) >= TELLING)).alias("telling"))
+    templates = places.groupBy("shared").agg(
+        F.sort_array(F.collect_list(F.struct("at", "same"))).alias("places"), F.count_if("telling").alias("telling")
+    )
+
+    def begins(place, i):
+        return ~place["same"] & F.coalesce(F.get("places", i - 1)["same"], F.lit(True))
+
+    return templates.where(F.col("telling") >= F.size(F.filter("places", begins))).select("shared")
 
 
 def recurring_lines(

@@ -1,16 +1,16 @@
 """Quality rules with risk-controlled cutoffs.
 
-Every document gets text statistics, a fixed base check, and ratio rules whose
-cutoffs are chosen from human labels. For each stratum (by default the
-language) and rule, cutoffs are tried from lenient to strict on the labelled
-good documents; a cutoff is accepted while an exact binomial test rejects "this
-cutoff loses more than ``max_loss`` of the good documents". The cutoffs of one
-rule are tested in a fixed order and testing stops at the first failure, which
-keeps the error level; the level is divided by the number of (stratum, rule)
-pairs (Bonferroni), and the loss by the number of rules. With probability
-``1 - error`` no stratum then loses more than ``max_loss`` of its good
-documents to the rules. A stratum with too few labels gets no cutoff and its
-documents only meet the base check.
+Every document gets text statistics, a fixed base check, and one junk score, its
+worst ratio among the :data:`RULES`. The score's cutoff is chosen from human
+labels per stratum (by default the language). Cutoffs are tried from lenient to
+strict on the labelled good documents; a cutoff is accepted while an exact
+binomial test rejects "this cutoff loses more than ``max_loss`` of the good
+documents". They are tested in a fixed order and testing stops at the first
+failure, which keeps the error level; the level is divided by the number of
+strata (Bonferroni). With probability ``1 - error`` no stratum then loses more
+than ``max_loss`` of its good documents. A stratum with too few labels (about
+220 good ones for four strata) gets no cutoff, and its documents only meet the
+base check.
 
 All steps are DataFrame expressions. Odd input: a null text has no words; null
 strata form their own stratum; labels that repeat a document count once (the
@@ -24,16 +24,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from brewlake.llm.common import let, stage, words_of
+from brewlake.llm.common import let, words_of
 
 WINDOW = 8
+# Each ratio over the level at which a text is usually given up as junk: symbols
+# per character, repeated words per word, repeated lines per word.
 RULES = {
-    "symbol_share": lambda: F.col("n_symbols") / F.greatest(F.col("word_chars"), F.lit(1)),
-    "repeat_share": lambda: F.col("n_repeat_words") / F.greatest(F.col("n_words"), F.lit(1)),
-    "dup_lines_per_word": lambda: F.col("n_dup_lines") / F.greatest(F.col("n_words"), F.lit(1)),
+    "symbols": lambda: F.col("n_symbols") / F.greatest(F.col("word_chars"), F.lit(1)) / 0.1,
+    "repeats": lambda: F.col("n_repeat_words") / F.greatest(F.col("n_words"), F.lit(1)) / 0.3,
+    "lines": lambda: F.col("n_dup_lines") / F.greatest(F.col("n_words"), F.lit(1)) / 0.05,
 }
 # Candidate cutoffs from lenient to strict; a document above a cutoff fails.
-CUTOFFS = [round(0.5 * 0.8**i, 4) for i in range(18)]
+CUTOFFS = [round(5 * 0.8**i, 4) for i in range(18)]
 STATS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
 
 
@@ -127,6 +129,10 @@ def binomial_tail(k: Column, n: Column, p: float) -> Column:
     return F.when(k >= n * p, F.lit(1.0)).otherwise(summed)
 
 
+def junk_score() -> Column:
+    return F.greatest(*[ratio() for ratio in RULES.values()])
+
+
 def risk_cutoffs(
     stats: DataFrame,
     labels: DataFrame,
@@ -137,66 +143,48 @@ def risk_cutoffs(
     error: float = 0.05,
     min_lift: float = 5.0,
 ) -> DataFrame:
-    """One row per stratum and rule with an accepted cutoff:
-    ``(stratum, rule, cutoff, good, lost, bad, caught)``. Among the accepted
-    cutoffs the strictest is taken that rejects bad documents at least
-    ``min_lift`` times as often as good ones; a rule that does not tell them
-    apart in a stratum gets none there."""
+    """One row per stratum with an accepted cutoff: ``(stratum, cutoff, good,
+    lost, bad, caught)``. Among the accepted cutoffs, the one is taken whose share
+    of bad documents rejected exceeds that of good ones most, the most lenient of
+    equals. A stratum where no cutoff rejects bad documents ``min_lift`` times as
+    often as good ones gets none."""
     judged = labels.where(F.col(key).isNotNull()).groupBy(key).agg(F.max(label).alias("__good")).where("__good >= 0")
     held = (
         stats.where(~F.col("base_failed"))
-        .select(key, F.col(stratum).alias("stratum"), *[f().alias(r) for r, f in RULES.items()])
+        .select(key, F.col(stratum).alias("stratum"), junk_score().alias("score"))
         .join(judged, key)
     )
     good = F.col("__good") == 1
-    counts = held.groupBy("stratum").agg(
-        F.count_if(good).alias("good"),
-        F.count_if(~good).alias("bad"),
-        *[F.count_if(good & (F.col(r) > c)).alias(f"{r}|{i}") for r in RULES for i, c in enumerate(CUTOFFS)],
-        *[F.count_if(~good & (F.col(r) > c)).alias(f"{r}|{i}|bad") for r in RULES for i, c in enumerate(CUTOFFS)],
-    )
-    tried = counts.select(
-        "stratum",
-        "good",
-        "bad",
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(r).alias("rule"),
-                        F.lit(c).alias("cutoff"),
-                        F.col(f"{r}|{i}").alias("lost"),
-                        F.col(f"{r}|{i}|bad").alias("caught"),
-                    )
-                    for r in RULES
-                    for i, c in enumerate(CUTOFFS)
-                ]
-            )
-        ).alias("t"),
-    ).select("stratum", "good", "bad", "t.*")
-    tried = tried.withColumn("p", binomial_tail(F.col("lost"), F.col("good"), max_loss / len(RULES)))
+    lost = [F.count_if(good & (F.col("score") > c)).alias(f"lost{i}") for i, c in enumerate(CUTOFFS)]
+    caught = [F.count_if(~good & (F.col("score") > c)).alias(f"caught{i}") for i, c in enumerate(CUTOFFS)]
+    counts = held.groupBy("stratum").agg(F.count_if(good).alias("good"), F.count_if(~good).alias("bad"), *lost, *caught)
+    each = [
+        F.struct(F.lit(c).alias("cutoff"), F.col(f"lost{i}").alias("lost"), F.col(f"caught{i}").alias("caught"))
+        for i, c in enumerate(CUTOFFS)
+    ]
+    tried = counts.select("stratum", "good", "bad", F.explode(F.array(*each)).alias("t")).select("stratum", "good", "bad", "t.*")
     strata = counts.agg(F.greatest(F.count("*"), F.lit(1)).alias("strata"))
-    tests = tried.join(F.broadcast(strata)).withColumn("ok", F.col("p") <= error / (len(RULES) * F.col("strata")))
-    so_far = Window.partitionBy("stratum", "rule").orderBy(F.desc("cutoff"))
+    # One row per stratum and cutoff, and a single number of strata.
+    tests = tried.join(F.broadcast(strata)).withColumn(
+        "ok", binomial_tail(F.col("lost"), F.col("good"), max_loss) <= error / F.col("strata")
+    )
+    so_far = Window.partitionBy("stratum").orderBy(F.desc("cutoff"))
     separates = F.col("caught") * F.col("good") > min_lift * F.col("lost") * F.col("bad")
+    gain = F.col("caught") / F.col("bad") - F.col("lost") / F.col("good")
     return (
         tests.withColumn("ok", F.min("ok").over(so_far))
         .where(F.col("ok") & separates)
-        .groupBy("stratum", "rule")
-        .agg(F.min_by(F.struct("cutoff", "good", "lost", "bad", "caught"), "cutoff").alias("b"))
-        .select("stratum", "rule", "b.*")
+        .groupBy("stratum")
+        .agg(F.max_by(F.struct("cutoff", "good", "lost", "bad", "caught"), F.struct(gain, "cutoff")).alias("b"))
+        .select("stratum", "b.*")
     )
 
 
 def apply_cutoffs(stats: DataFrame, cutoffs: DataFrame, stratum: str = "lang") -> DataFrame:
-    """Add ``kept``: false where the base check fails or a ratio exceeds the
-    cutoff of the row's stratum. ``cutoffs`` should be a stored table: it has
-    a few rows per stratum, and Spark broadcasts it if it is small."""
-    per_stratum = cutoffs.groupBy(F.col("stratum").alias("__stratum")).agg(
-        *[F.min(F.when(F.col("rule") == r, F.col("cutoff"))).alias(f"__{r}") for r in RULES]
-    )
-    joined = stats.join(stage(per_stratum, "cutoffs"), F.col(stratum).eqNullSafe(F.col("__stratum")), "left")
-    failed = F.col("base_failed")
-    for r, ratio in RULES.items():
-        failed = failed | F.coalesce(ratio() > F.col(f"__{r}"), F.lit(False))
-    return joined.withColumn("kept", ~failed).drop("__stratum", *[f"__{r}" for r in RULES])
+    """Add ``kept``: false where the base check fails or the junk score exceeds
+    the cutoff of the row's stratum. ``cutoffs`` should be a stored table: it has
+    one row per stratum, and Spark broadcasts it if it is small."""
+    named = cutoffs.select(F.col("stratum").alias("__stratum"), F.col("cutoff").alias("__cutoff"))
+    joined = stats.join(named, F.col(stratum).eqNullSafe(F.col("__stratum")), "left")
+    failed = F.col("base_failed") | F.coalesce(junk_score() > F.col("__cutoff"), F.lit(False))
+    return joined.withColumn("kept", ~failed).drop("__stratum", "__cutoff")

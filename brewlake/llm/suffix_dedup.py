@@ -25,6 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,10 +37,13 @@ from brewlake.llm.suffix_groups import suffix_array
 
 CHUNK = 40
 BLOCK = 8
-# Contents of one anchor compared in one task.
-BUSY = 20_000
+# Contents of one anchor compared at once; beyond that they are split.
+BUSY = 4_000
+# Bytes of text that one task gets, and that it compares at once.
+LOT, STEP = 1 << 24, 1 << 20
 _SPAN = T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())])
 CUT = T.StructType([T.StructField("spans", T.ArrayType(_SPAN)), T.StructField("kept", T.BinaryType())])
+_FOUND = pa.schema([(c, pa.int64()) for c in ("anchor", "body", "start", "end")])
 _RANDOM = np.random.default_rng(11)
 _BYTE = _RANDOM.integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x5851F42D4C957F2D
@@ -163,11 +167,29 @@ def repeated_strings(data: list[bytes], place: np.ndarray, n: np.ndarray, size:
     return again
 
 
+def steps_of(table: pa.Table) -> Iterator[pa.Table]:
+    """The pieces of a lot, a few meetings at a time: about ``STEP`` bytes, or one
+    larger meeting. Only pieces of one meeting can hold equal strings."""
+    if not len(table):
+        return
+    meeting = table["meeting"].to_numpy()
+    order = np.argsort(meeting, kind="stable")
+    total = np.cumsum(pc.binary_length(table["data"]).to_numpy()[order])
+    last = np.flatnonzero(np.r_[np.diff(meeting[order]) != 0, True])
+    # A step ends with the last meeting that begins below the next multiple of STEP.
+    cut = last[np.r_[np.diff(total[last] // STEP) != 0, True]] + 1
+    for a, b in zip(np.r_[0, cut[:-1]], cut):
+        yield table.take(order[a:b])
+
+
 def compare(size: int):
     """Repeated strings of the contents of some anchors: ``(anchor, body, start,
     end)``, ranges of first bytes."""
 
     def of(table: pa.Table) -> pa.Table:
+        return pa.concat_tables([step(t) for t in steps_of(table)] or [_FOUND.empty_table()])
+
+    def step(table: pa.Table) -> pa.Table:
         t = table.to_pandas().drop_duplicates(["meeting", "anchor", "body", "skip"])
         n = t["n"].to_numpy()
         again = repeated_strings(t["data"].tolist(), t["place"].to_numpy(), n, size)
@@ -182,7 +204,8 @@ def compare(size: int):
                 "body": hit["body"].to_numpy(),
                 "start": start[new].astype(np.int64),
                 "end": start[last].astype(np.int64) + 1,
-            }
+            },
+            schema=_FOUND,
         )
 
     return of
@@ -220,15 +243,13 @@ def remove_repeated(docs: DataFrame, size: int = 200, key: str = "doc_id", text:
     )
     bodies = stage(bodies, "bodies")
     several = bodies.groupBy("anchor").agg(F.count("*").alias("bodies")).where("bodies > 1")
-    wanted = (
-        bodies.join(several, "anchor")
-        .groupBy(F.col("at.row").alias("row"))
-        .agg(F.collect_list(F.struct("anchor", "body", "at.*", (F.col("bodies") > BUSY).alias("busy"))).alias("wanted"))
-    )
+    chosen = stage(bodies.join(several, "anchor").select("anchor", "body", "at.*", (F.col("bodies") > BUSY).alias("busy")), "wanted")
+    wanted = chosen.groupBy("row").agg(F.collect_list(F.struct([c for c in chosen.columns if c != "row"])).alias("wanted"))
     pieces = texts.join(wanted, "row").select("text", "wanted").mapInPandas(
         extract(size), "meeting long, anchor long, body long, skip int, place int, n int, data binary"
     )
-    lots = max(1, bodies.count() // 50_000)
+    text_bytes = F.when(F.col("busy"), (F.col("n") / BLOCK + 2) * (size + BLOCK)).otherwise(F.col("n") + size)
+    lots = int((chosen.agg(F.sum(text_bytes)).first()[0] or 0) // LOT) + 1
     found = (
         pieces.withColumn("lot", F.pmod(F.xxhash64("meeting"), F.lit(lots)))
         .groupBy("lot")

@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -166,11 +167,32 @@ def test_statistics_and_cutoffs(spark, docs):
     labels = spark.createDataFrame([(i, int(i % 5 != 0)) for i in range(4000)], "doc_id long, quality int")
     stats = quality_rules.text_statistics(many)
     cutoffs = quality_rules.risk_cutoffs(stats, labels)
-    assert [r.rule for r in cutoffs.collect()] == ["symbol_share"]
+    assert [(r.stratum, r.lost, r.caught) for r in cutoffs.collect()] == [("en", 0, 800)]
     kept = quality_rules.apply_cutoffs(stats, cutoffs).groupBy((F.col("doc_id") % 5 == 0).alias("junk"), "kept").count()
     assert {(r.junk, r.kept): r["count"] for r in kept.collect()} == {(True, False): 800, (False, True): 3200}
 
 
+def test_small_strata_lose_their_junk_too(spark):
+    junk = " ".join(["###"] * 5 + [f"x{i}" for i in range(40)])
+    rows = [(i, junk if i < 100 else words(45), "de", "s", 0) for i in range(500)]
+    rows += [(1000 + i, junk if i < 500 else words(45), "en", "s", 0) for i in range(3000)]
+    docs = spark.createDataFrame(rows, DOCS)
+    labels = spark.createDataFrame([(i, int(t != junk)) for i, t, *_ in rows], "doc_id long, quality int")
+    stats = quality_rules.text_statistics(docs)
+    kept = quality_rules.apply_cutoffs(stats, quality_rules.risk_cutoffs(stats, labels)).where("kept")
+    assert {r.lang: r["count"] for r in kept.groupBy("lang").count().collect()} == {"de": 400, "en": 2500}
+
+
+def test_statistics_of_symbols_and_lines_and_the_base_check(spark, docs):
+    made = ["a #b# $1 <c|d> 100%\n\n a #b# \n a #b# \n a #b#\n", words(19), words(20), "one two three four " * 9, "x\n\t\nx\ny\ny\nx"]
+    rows = docs.union(spark.createDataFrame([(50 + i, t, "en", "s", 0) for i, t in enumerate(made)], DOCS))
+    for r in quality_rules.text_statistics(rows).collect():
+        lines = [line for line in (r.text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        assert r.n_symbols == sum(c in "#*$%&|<>" for c in r.text or "")
+        assert r.n_dup_lines == len(lines) - len(set(lines))
+        assert r.base_failed == (r.n_words < 20 or 100 * r.n_repeat_words > 30 * r.n_words)
+
+
 def test_binomial_tail(spark):
     from math import comb
 
@@ -262,6 +284,15 @@ def test_lines_that_only_begin_alike_stay(spark):
     assert sum(dropped_lines(spark, [f"This is a {chr(97 + i)}x" for i in range(20)])) == 0
 
 
+def test_sentences_that_share_function_words_stay(spark):
+    # Made-up sentences.
+    things = ["picture", "map", "story", "photo", "name", "song", "part", "view", "plan", "model", "copy", "list"]
+    places = ["sea", "town", "king", "house", "river", "valley", "moon", "north", "road", "forest", "island", "bridge"]
+    seasons = ["spring", "summer", "autumn", "winter"]
+    assert sum(dropped_lines(spark, [f"This is a {t} of the {p}" for t, p in zip(things, places)])) == 0
+    assert sum(dropped_lines(spark, [f"He was born in {p.title()} in the {seasons[i % 4]}" for i, p in enumerate(places)])) == 0
+
+
 def test_long_lines_recur_from_the_second_text_on(spark):
     assert dropped_lines(spark, [words(51)] * 3) == [0, 1, 1]
     assert dropped_lines(spark, [words(50)] * 3) == [0, 0, 0]
@@ -293,6 +324,32 @@ def test_languages_by_text_and_surroundings(spark):
     assert all(got[i] == ("xx" if i % 2 else "yy") for i in range(60)) and got[60] == "xx" and got[61] is not None
 
 
+def test_texts_without_evidence_do_not_vote(spark):
+    # A made-up host of which nearly all pages are empty.
+    labelled = spark.createDataFrame([("abc abd acb", "aa"), ("xyz xzy yxz", "zz")] * 30, "text string, lang string")
+    pages = [(i, "http://a.org/", "<html lang=zz>" if i % 2 else "") for i in range(3000)] + [(9000, "http://a.org/x", "<html lang=zz><p>xyz yxz xzy</p>")]
+    evidence = language_id.page_evidence(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    got = language_id.identify_languages(evidence, labelled, ["page_id"]).where("page_id in (1, 9000)").collect()
+    assert {r.page_id: r.lang for r in got} == {1: "zz", 9000: "zz"}
+
+
+def test_languages_of_held_out_documents(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").where("length(text) >= 20")
+    held = docs.where("doc_id % 5 = 0").select("doc_id", F.col("lang").alias("truth"), "text", *[F.lit(None).cast("string").alias(c) for c in ("declared", "host", "suffix")])
+    got = language_id.identify_languages(held, docs.where("doc_id % 5 != 0"), ["doc_id", "truth"])
+    right, total = got.agg(F.count_if(F.col("lang") == F.col("truth")), F.count("*")).first()
+    assert total > 150 and right >= 0.95 * total
+
+
+def test_steps_of_a_comparison_keep_meetings_whole():
+    meeting = np.random.default_rng(2).integers(0, 40, 500)
+    table = pa.table({"meeting": meeting, "data": [b"x" * 20_000] * 500})
+    steps = [t["meeting"].to_pylist() for t in suffix_dedup.steps_of(table)]
+    assert len(steps) > 5 and sorted(sum(steps, [])) == sorted(meeting.tolist())
+    assert sum(len(set(s)) for s in steps) == len(set(meeting.tolist()))
+    assert list(suffix_dedup.steps_of(table.slice(0, 0))) == []
+
+
 def test_global_rank(spark):
     values = [RNG.randrange(10**6) for _ in range(500)]
     df = spark.createDataFrame([(str(v),) for v in set(values)] + [(None,)], "v string")
