@@ -259,10 +259,11 @@ def remove_repeated(docs: DataFrame, size: int = 200, key: str = "doc_id", text:
         "anchor", "body", F.lit(0).cast("long").alias("start"), F.col("at.n").cast("long").alias("end")
     )
     repeated = stage(found.unionAll(whole), "repeated").groupBy("anchor", "body")
-    repeated = repeated.agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
+    repeated = stage(repeated.agg(F.collect_set(F.struct("start", "end")).alias("ranges")), "repeated")
+    # Stored on both sides of the join, so that Spark can split it where one content is very common.
+    holders = stage(segments.join(repeated, ["anchor", "body"]).select("row", "first", "ranges"), "repeated")
     ranges = (
-        segments.join(repeated, ["anchor", "body"])
-        .select("row", "first", F.inline("ranges"))
+        holders.select("row", "first", F.inline("ranges"))
         .select("row", (F.col("first") + F.col("start")).alias("start"), (F.col("first") + F.col("end") + size - 1).alias("end"))
         .distinct()
         .groupBy("row")
