@@ -7,7 +7,8 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from brewlake.plans import layers as L
 from brewlake.plans.reports import RUN_AT
@@ -62,6 +63,55 @@ def page_retry_stats(spark: SparkSession, folder: str) -> DataFrame:
     return P.retry_stats(recorded_pages(spark, folder))
 
 
+def field_changes(pages: DataFrame) -> DataFrame:
+    """Per fetch run and field of its records or of the run's before: how many
+    records have it, its JSON types, and whether it is new, lost or retyped
+    against the run before (NULL in the first run). Runs follow each other by
+    their first response; those without records are skipped.
+
+    Records are reduced to one row per run and field before runs are compared."""
+    good = P.distinct_responses(pages.select("fetch_id", "page", "attempt", "status", "body"))
+    good = P.with_decoded(good).where("good")
+    typed = F.from_json("body", "array<map<string,variant>>")
+    entries = good.select("fetch_id", F.explode(typed).alias("record")).select("fetch_id", F.explode("record").alias("field", "value"))
+    kind = F.regexp_extract(F.schema_of_variant("value"), "^[A-Z]+", 0)
+    named = (
+        F.when(F.col("value").isNull() | (kind == "VOID"), None)
+        .when(kind == "ARRAY", "array")
+        .when(kind == "OBJECT", "object")
+        .when(kind == "BOOLEAN", "boolean")
+        .when(kind == "STRING", "string")
+        .otherwise("number")
+    )
+    fields = stored_once(
+        entries.groupBy("fetch_id", "field").agg(F.count("*").alias("records"), F.sort_array(F.collect_set(named)).alias("json_types")),
+        "fields",
+    )
+    began = pages.groupBy("fetch_id").agg(F.min("fetched_at").alias("at")).join(fields.select("fetch_id").distinct(), "fetch_id")
+    # One row per fetch run.
+    runs = began.select("fetch_id", F.row_number().over(Window.orderBy("at", "fetch_id")).alias("run"))
+    found = fields.join(runs, "fetch_id").select("run", "field", F.struct("records", "json_types").alias("found"))
+    after = found.select((F.col("run") + 1).alias("run"), "field", F.col("found").alias("before"))
+    both = found.unionByName(after, allowMissingColumns=True).groupBy("run", "field")
+    both = both.agg(F.max("found").alias("found"), F.max("before").alias("before")).join(runs, "run")
+    now, before = F.coalesce("found.json_types", F.array()), F.col("before.json_types")
+    retyped = (F.size(now) > 0) & (F.size(before) > 0) & (now != before)
+    change = F.when(F.col("before").isNull(), "new").when(F.col("found").isNull(), "lost").when(retyped, "retyped").otherwise("same")
+    return both.select(
+        "fetch_id",
+        "field",
+        F.coalesce("found.records", F.lit(0)).cast("long").alias("records"),
+        now.alias("json_types"),
+        F.when(F.col("run") > 1, change).alias("change"),
+        F.col("field").isin(SOURCE_COLUMNS).alias("declared"),
+    )
+
+
+def page_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Fields that the API added, dropped or retyped from run to run."""
+    return field_changes(recorded_pages(spark, folder))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB)
 # ---------------------------------------------------------------------------
@@ -180,3 +230,24 @@ FROM decoded WHERE status = 200 AND NOT good"""
 
 PAGE_RETRY_STATS_SQL = """SELECT status, attempt, count(*) AS responses, count(DISTINCT fetch_id) AS runs
 FROM (SELECT DISTINCT fetch_id, page, attempt, status FROM brewery_pages) GROUP BY status, attempt"""
+
+
+PAGE_SCHEMA_DRIFT_SQL = f"""WITH {_RESPONSES_SQL},
+records AS (SELECT fetch_id, json_extract(body, '$[' || i || ']') AS rec
+            FROM (SELECT *, unnest(range(CAST(n_records AS BIGINT))) AS i FROM decoded WHERE good)),
+entries AS (SELECT fetch_id, field, json_type(json_extract(rec, '$."' || field || '"')) AS kind
+            FROM (SELECT *, unnest(json_keys(rec)) AS field FROM records)),
+fields AS (SELECT fetch_id, field, count(*) AS records, coalesce(list_sort(list(DISTINCT CASE
+    WHEN kind IN ('ARRAY', 'OBJECT', 'BOOLEAN') THEN lower(kind) WHEN kind = 'VARCHAR' THEN 'string' ELSE 'number' END)
+    FILTER (WHERE kind <> 'NULL')), []) AS json_types FROM entries GROUP BY ALL),
+runs AS (SELECT fetch_id, row_number() OVER (ORDER BY min(fetched_at), fetch_id) AS run
+         FROM brewery_pages WHERE fetch_id IN (SELECT fetch_id FROM fields) GROUP BY fetch_id),
+numbered AS (SELECT * FROM fields JOIN runs USING (fetch_id)),
+pairs AS (SELECT run, field FROM numbered UNION SELECT run + 1, field FROM numbered)
+SELECT r.fetch_id, p.field, coalesce(n.records, 0) AS records, coalesce(n.json_types, []) AS json_types,
+  CASE WHEN p.run = 1 THEN NULL WHEN b.field IS NULL THEN 'new' WHEN n.field IS NULL THEN 'lost'
+       WHEN len(n.json_types) > 0 AND len(b.json_types) > 0 AND n.json_types <> b.json_types THEN 'retyped' ELSE 'same' END AS change,
+  p.field IN ({", ".join(f"'{c}'" for c in SOURCE_COLUMNS)}) AS declared
+FROM pairs p JOIN runs r ON r.run = p.run
+LEFT JOIN numbered n ON n.run = p.run AND n.field = p.field
+LEFT JOIN numbered b ON b.run = p.run - 1 AND b.field = p.field"""

@@ -10,6 +10,7 @@ import os
 import tempfile
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -71,6 +72,8 @@ def normalized(df: pd.DataFrame) -> list[tuple]:
                 out.append(int(v) if v.is_integer() else round(v, 6))
             elif isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
                 out.append(pd.Timestamp(v).tz_localize("UTC"))
+            elif isinstance(v, (list, np.ndarray)):
+                out.append(tuple(v))
             elif hasattr(v, "item") and not isinstance(v, (str, bytes)):
                 out.append(v.item())
             else:
