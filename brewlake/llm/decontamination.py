@@ -61,12 +61,12 @@ class PatternTable:
     def build(self) -> PatternTable:
         """Fill the tables: the distance of every block from the pattern's end."""
         self.shift: dict[tuple[bytes, ...], int] = {}
-        self.bucket: dict[tuple[bytes, ...], list] = defaultdict(list)
+        self.bucket: dict[tuple[bytes, ...], dict] = defaultdict(dict)
         for words, items in self.patterns.items():
             for end in range(self.block, self.length + 1):
                 block = words[end - self.block : end]
                 self.shift[block] = min(self.shift.get(block, self.length), self.length - end)
-            self.bucket[words[-self.block :]].append((list(words), sorted(items)))
+            self.bucket[words[-self.block :]][words] = sorted(items)
         del self.patterns
         return self
 
@@ -79,9 +79,10 @@ class PatternTable:
             if step:
                 at += step
                 continue
-            for pattern, items in self.bucket[block]:
-                if words[at - self.length : at] == pattern:
-                    yield at - self.length, items
+            # The bucket's hash finds the only pattern that can be equal.
+            items = self.bucket[block].get(tuple(words[at - self.length : at]))
+            if items:
+                yield at - self.length, items
             at += 1
 
 

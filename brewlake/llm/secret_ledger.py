@@ -23,8 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from brewlake.llm.common import stage
+
 # Kinds in their order of report. Change the version with any pattern.
-RULES_VERSION = "2"
+RULES_VERSION = "3"
 ASSIGNED = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE
 )
@@ -32,7 +34,7 @@ PATTERNS = {
     "access": re.compile(r"AKIA[A-Z0-9]{16,}"),
     "hex": re.compile(r"[0-9a-f]{24,}"),
     "private_key": re.compile(r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"),
-    "web_token": re.compile(r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
+    "web_token": re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
     "url_login": re.compile(r"[a-z][a-z0-9+.-]{1,20}://[^\s/:@]{1,100}:[^\s/:@]{1,100}@", re.ASCII),
 }
 KINDS = ["assign", *PATTERNS]
@@ -81,10 +83,13 @@ class SecretLedger:
         """Scan what is new in ``rows`` and return them with their ``spans``."""
         content = F.coalesce(F.col(text), F.lit(""))
         blob = F.unhex(F.sha2(content, 256))
-        unseen = rows.select(blob.alias("blob"), content.alias("text")).groupBy("blob").agg(F.first("text").alias("text"))
+        blobs = rows.select(blob.alias("blob"), content.alias("text"))
         before = self.entries()
         if before is not None:
-            unseen = unseen.join(before, "blob", "left_anti")
+            # Hashes decide what is new, so that the texts of known blobs aren't shuffled.
+            new = blobs.select("blob").distinct().join(before, "blob", "left_anti")
+            blobs = blobs.join(stage(new, "blobs"), "blob", "left_semi")
+        unseen = blobs.groupBy("blob").agg(F.first("text").alias("text"))
         unseen.select("blob", F.lit(self.version).alias("version"), _scan("text").alias("spans")).write.mode(
             "append"
         ).parquet(self.path)

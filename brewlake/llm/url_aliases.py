@@ -52,11 +52,28 @@ def fitting_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
     return chosen
 
 
+def without_dots(path: Column) -> Column:
+    """A path with its ``.`` and ``..`` steps carried out."""
+    steps = F.split(path, "/")
+    last = F.element_at(steps, -1)
+    ended = F.when(last.isin(".", ".."), F.concat(steps, F.array(F.lit("")))).otherwise(steps)
+
+    def step(done: Column, s: Column) -> Column:
+        up = F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(1)))
+        return F.when(s == "..", up).when(s == ".", done).otherwise(F.concat(done, F.array(s)))
+
+    walked = F.array_join(F.aggregate(ended, F.array().cast("array<string>"), step), "/")
+    return F.when(path.contains("/."), walked).otherwise(path)
+
+
 def address(url: Column) -> Column:
-    """A URL as a node: host in lower case, fragment left out; null without one."""
+    """A URL as a node: host in lower case, dots in the path resolved, fragment
+    left out; null without one."""
     scheme = F.translate(F.regexp_extract(url, r"(?s)^(.*?)://", 1), UPPER, LOWER)
-    rest = F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^#]*)", 1)
-    return F.when(url.contains("://"), F.concat(scheme, F.lit("://"), host_of(url), F.when(rest == "", "/").otherwise(rest)))
+    path, query = without_dots(path_of(url)), F.regexp_extract(url, r"(?s)^[^?#]*(\?[^#]*)", 1)
+    return F.when(
+        url.contains("://"), F.concat(scheme, F.lit("://"), host_of(url), F.when(path == "", "/").otherwise(path), query)
+    )
 
 
 def page_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
@@ -65,13 +82,16 @@ def page_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFr
         F.col(url).alias("url"),
         F.explode(F.array(*[F.regexp_extract(html, p, 1) for p in (CANONICAL, REFRESH)])).alias("link"),
     ).where("link != '' and url is not null")
-    u, link = F.col("url"), F.col("link")
+    # Links in markup write & as an entity.
+    u, link = F.col("url"), F.regexp_replace("link", "(?i)&(amp|#38|#x26);", "&")
     site = F.regexp_extract(u, r"(?s)^(.*?://[^/?#]*)", 1)
     folder = F.regexp_extract(path_of(u), r"(?s)^(.*/)", 1)
     target = (
         F.when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), link)
         .when(link.startswith("//"), F.concat(F.regexp_extract(u, r"(?s)^(.*?:)//", 1), link))
         .when(link.startswith("/"), F.concat(site, link))
+        .when(link.startswith("#"), u)
+        .when(link.startswith("?"), F.concat(site, path_of(u), link))
         .otherwise(F.concat(site, F.when(folder == "", "/").otherwise(folder), link))
     )
     return found.select(u.alias("source"), target.alias("target"))

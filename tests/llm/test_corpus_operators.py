@@ -237,6 +237,17 @@ def test_aliases_inherit_decisions(spark):
     }
 
 
+def test_links_are_resolved_like_a_browser_does(spark):
+    links = {
+        "next?a=1&amp;b=2": "http://a.org/x/next?a=1&b=2", "?id=1": "http://a.org/x/page?id=1", "../up/./b": "http://a.org/up/b",
+        "../../../c/..": "http://a.org/", "#top": "http://a.org/x/page?q=/../", "//B.org": "http://b.org/", "/d/": "http://a.org/d/",
+    }
+    rows = [("http://A.org/x/page?q=/../#f", f'<link rel=canonical href="{link}">') for link in links]
+    found = url_aliases.page_links(spark.createDataFrame(rows, "url string, html string"))
+    got = found.select(*[url_aliases.address(F.col(c)).alias(c) for c in ("source", "target")]).collect()
+    assert {r.source for r in got} == {"http://a.org/x/page?q=/../"} and sorted(r.target for r in got) == sorted(links.values())
+
+
 def test_components_match_union_find(spark):
     edges = [(RNG.randrange(300), RNG.randrange(300)) for _ in range(180)] + [(i, i + 1) for i in range(400, 460)]
     root = {n: n for e in edges for n in e}
