@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brewlake.llm.common import stage
+from brewlake.llm.common import let, stage
 from brewlake.llm.components import component_roots
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -54,15 +54,14 @@ def fitting_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
 
 def without_dots(path: Column) -> Column:
     """A path with its ``.`` and ``..`` steps carried out."""
-    steps = F.split(path, "/")
-    last = F.element_at(steps, -1)
-    ended = F.when(last.isin(".", ".."), F.concat(steps, F.array(F.lit("")))).otherwise(steps)
+    # A path that ends with such a step names a folder.
+    steps = F.split(F.regexp_replace(path, r"(/\.\.?)$", "$1/"), "/")
 
     def step(done: Column, s: Column) -> Column:
         up = F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(1)))
         return F.when(s == "..", up).when(s == ".", done).otherwise(F.concat(done, F.array(s)))
 
-    walked = F.array_join(F.aggregate(ended, F.array().cast("array<string>"), step), "/")
+    walked = F.array_join(F.aggregate(steps, F.array().cast("array<string>"), step), "/")
     return F.when(path.contains("/."), walked).otherwise(path)
 
 
@@ -70,9 +69,9 @@ def address(url: Column) -> Column:
     """A URL as a node: host in lower case, dots in the path resolved, fragment
     left out; null without one."""
     scheme = F.translate(F.regexp_extract(url, r"(?s)^(.*?)://", 1), UPPER, LOWER)
-    path, query = without_dots(path_of(url)), F.regexp_extract(url, r"(?s)^[^?#]*(\?[^#]*)", 1)
+    path, query = let(path_of(url), without_dots), F.regexp_extract(url, r"(?s)^[^?#]*(\?[^#]*)", 1)
     return F.when(
-        url.contains("://"), F.concat(scheme, F.lit("://"), host_of(url), F.when(path == "", "/").otherwise(path), query)
+        url.contains("://"), F.concat(scheme, F.lit("://"), host_of(url), F.regexp_replace(path, "^$", "/"), query)
     )
 
 
