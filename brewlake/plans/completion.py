@@ -21,6 +21,16 @@ def _filled(c: str) -> Column:
     return F.coalesce(strip_spaces(c) != "", F.lit(False))
 
 
+def _age() -> list[Column]:
+    return [F.col("DT_CREATED").isNull().alias("undated"), (-F.unix_micros("DT_CREATED")).alias("age")]
+
+
+def last_value(c: str) -> Column:
+    """Aggregate: a column's newest value that isn't blank, in the field ``value``
+    of a struct. The least of several such structs is the newest of them all."""
+    return F.min(F.when(_filled(c), F.struct(*_age(), F.col(c).alias("value"))))
+
+
 def newest_values(raw: DataFrame) -> DataFrame:
     """One row per id: each source column's newest value that isn't blank, and
     ``restored_fields``, how many of them the newest row lacks.
@@ -28,13 +38,12 @@ def newest_values(raw: DataFrame) -> DataFrame:
     Every column is a minimum over (stamp, value) and the newest row one over
     (stamp, other columns), all merged before the shuffle, so an id with very
     many rows sends a few per task."""
-    newest = [F.col("DT_CREATED").isNull().alias("undated"), (-F.unix_micros("DT_CREATED")).alias("age")]
-    row = newest[:]
+    row = _age()
     for i, c in enumerate(c for c in raw.columns if c not in ("id", "DT_CREATED")):
         row += [F.col(c).isNull().alias(f"n{i}"), F.col(c).alias(f"v{i}")]
     filled = F.struct(*[_filled(c).alias(c) for c in VALUE_COLUMNS]).alias("filled")
     best = raw.where("id != ''").groupBy("id").agg(
-        *[F.min(F.when(_filled(c), F.struct(*newest, F.col(c).alias("value")))).alias(c) for c in VALUE_COLUMNS],
+        *[last_value(c).alias(c) for c in VALUE_COLUMNS],
         F.min(F.struct(*row, filled)).alias("newest"),
     )
     restored = [(F.col(c).isNotNull() & ~F.col(f"newest.filled.{c}")).cast("int") for c in VALUE_COLUMNS]

@@ -58,7 +58,9 @@ def bronze(records: DataFrame, at: _dt.datetime | None = None) -> DataFrame:
     return add_audit_columns(records.select(*S.SOURCE_COLUMNS), at)
 
 
-def clean_rows(df: DataFrame, at: _dt.datetime | None = None, blank_country_as_null: bool = True) -> DataFrame:
+def clean_rows(
+    df: DataFrame, at: _dt.datetime | None = None, blank_country_as_null: bool = True, keep: Sequence[str] = ()
+) -> DataFrame:
     """Clean already deduplicated raw rows: file-metadata columns dropped,
     '' to NULL, placeholder labels for missing values, text stripped (and
     title-cased for names, cities, states, countries and types), columns
@@ -66,14 +68,16 @@ def clean_rows(df: DataFrame, at: _dt.datetime | None = None, blank_country_as_n
 
     With ``blank_country_as_null`` a country that cleaning leaves '' (only
     spaces in the raw value) becomes NULL, which is how the stored partition
-    value reads back, so stored and unstored silver give the same reports."""
+    value reads back, so stored and unstored silver give the same reports.
+
+    Columns named in ``keep`` stay, after the clean ones."""
     out = (
         df.transform(drop_columns_containing, text="_file_")
         .transform(empty_to_null)
         .transform(fill_defaults, S.DEFAULTS)
         .transform(title_case_columns, S.TITLE_CASE_COLUMNS)
         .transform(trim_columns, S.TRIM_COLUMNS)
-        .transform(select_renamed, S.SILVER_RENAMES)
+        .transform(select_renamed, S.SILVER_RENAMES | {c: c for c in keep})
     )
     if blank_country_as_null:
         out = out.withColumn("COUNTRY_NAME", F.nullif(F.col("COUNTRY_NAME"), F.lit("")))
