@@ -13,11 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brewlake import schema as S
 from brewlake.plans.clean import SANITIZE_TABLE_SQL
+from brewlake.plans.ingest import BRONZE_FROM_PAGES_SQL
 from brewlake.plans.reports import CLOSED_SHARE_BY_COUNTRY_SQL, COUNT_BY_TYPE_AND_LOCATION_SQL
+from brewlake.plans.sql_common import silver_select_sql
 from brewlake.session import work_dir
 from brewlake.sources.keyed import KeyedSnapshots
 from brewlake.sources.tables import TableSpec
 from brewlake.streaming import listings as St
+from brewlake.streaming.directory import RunSink, run_directory_stream
 
 
 def _raw(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None):
@@ -87,4 +90,27 @@ STREAM_ARRIVALS_BY_DAY_SQL = """SELECT date_trunc('day', timezone('UTC', DT_CREA
 FROM brewery_raw WHERE DT_CREATED IS NOT NULL GROUP BY 1"""
 
 
+def stream_directory_from_pages(
+    spark: SparkSession, folder: str, root: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """The clean directory from the responses of fetch runs as they arrive, each run
+    taken over once it is complete."""
+    root = root or work_dir(spark, "stream-directory")
+    reader = spark.readStream.schema(S.PAGES_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    sink = RunSink(root)
+    run_directory_stream(reader.parquet(f"{folder.rstrip('/')}/brewery_pages.parque[t]"), sink, f"{root}/_checkpoint")
+    return sink.directory(spark)
+
+
+STREAM_DIRECTORY_FROM_PAGES_SQL = f"""WITH records AS ({BRONZE_FROM_PAGES_SQL}),
+began AS (SELECT fetch_id, min(fetched_at) AS began FROM brewery_pages GROUP BY fetch_id),
+newest AS (
+  SELECT * FROM records JOIN began USING (fetch_id) WHERE id <> ''
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY began DESC, fetch_id DESC, page DESC, position DESC) = 1
+)
+SELECT {", ".join(S.SILVER_COLUMNS)}, fetch_id FROM ({silver_select_sql("newest").replace("SELECT", "SELECT fetch_id,", 1)})"""
+
+
 BENCH_JOBS = ["stream_latest_listing", "stream_closed_share_by_country"]
