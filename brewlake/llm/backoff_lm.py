@@ -1,18 +1,19 @@
-"""Score texts with a weighted backoff automaton over bytes.
-
-A text is read as its lower-cased words joined by single spaces and closed by
-an end mark. Training counts every run of ``ORDER`` bytes. Contexts that hold
-at least ``MIN_SHARE`` of all training bytes become the automaton's states, so
-at most ``1 / MIN_SHARE`` of each length exist, however large the corpus. A
-state holds Witten-Bell probabilities of the bytes seen after its context; for
-other bytes a failure arc with a backoff weight leads to the next shorter
-context. The arcs are resolved once, after which scoring is one walk from left
-to right that carries the state and adds up log-probabilities.
-
-The base score is a smoothed unigram model over words. Counts of words that
-make up at least ``COMMON`` of all tokens (at most ``1 / COMMON`` words) are
-broadcast; all others are joined with the counts by word, and none of them is
-frequent enough to burden one task.
+"""Score texts with a weighted backoff automaton over words.
+
+A text is read as its lower-cased words and an end mark. A state of the automaton
+is the word before. It has an arc for every word that followed it at least twice in
+training, with the share of its occurrences that this word followed. For any other
+word a failure arc leads to the state without context, weighted with the share of
+followers seen only once, which is about how often a new one comes. There, words
+have their smoothed share of the whole corpus. Both arcs together form a
+distribution. One walk from left to right carries the state and adds up
+log-probabilities.
+
+The automaton grows with the corpus and no task holds it whole. The texts are split
+into blocks of about ``BLOCK`` bytes; counts are added up over all blocks, and each
+block gets back the counts of what occurs in it. Words are known by 64-bit hashes, a
+pair by 36 bits of its first and 28 bits of its second word, so that a pair tells
+its state.
 
 Odd input: null texts are empty (only the end mark); rows with null or repeated
 keys are scored one by one; a null key is in neither held-out nor training
@@ -21,23 +22,22 @@ rows; without training rows all probabilities are those of the smoothing.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
+from math import log10
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brewlake.llm.common import stage
 
-ORDER = 6
-MIN_SHARE = 2**-16
-COMMON = 2**-20
-PIECE = 1 << 23
-LANE = 4096
+BLOCK = 1 << 24
 END = b"\n"
-PAD = END * (ORDER - 1)
+SECOND_BITS = 28
+LOW_BITS = (1 << SECOND_BITS) - 1
+END_CODE = xxhash.xxh64_intdigest(END)
 
 
 def tokens_of(text: str | None) -> list[bytes]:
@@ -45,165 +45,127 @@ def tokens_of(text: str | None) -> list[bytes]:
     return [*(text.encode().lower().split() if text else []), END]
 
 
-def joined_texts(texts) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Pieces of the texts' bytes, each text after a start context, with a
-    mask of the bytes to predict: ``(rows, bytes, mask)``."""
-    piece, size = [], 0
-    for t in texts:
-        body = PAD + b" ".join(tokens_of(t)[:-1]) + END
-        piece.append(body)
-        size += len(body)
-        if size >= PIECE:
-            yield _piece(piece)
-            piece, size = [], 0
-    if piece:
-        yield _piece(piece)
-
-
-def _piece(texts: list[bytes]):
-    data = np.frombuffer(b"".join(texts), np.uint8)
-    lengths = np.array([len(t) for t in texts])
-    starts = np.r_[0, np.cumsum(lengths)[:-1]]
-    mask = np.ones(len(data), bool)
-    for i in range(ORDER - 1):
-        mask[starts + i] = False
-    return starts, data, mask
-
-
-def count_training(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Word counts and counts of byte runs (as numbers) of training texts."""
+class Hashes(dict):
+    """Hash of every word met, worked out once."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = h = xxhash.xxh64_intdigest(word)
+        return h
+
+
+def pairs_of(words: np.ndarray) -> np.ndarray:
+    """Each word but the first, with the one before it."""
+    low = np.uint64(LOW_BITS)
+    return (words[:-1] & ~low) | (words[1:] & low)
+
+
+def count_block(words: list[np.ndarray], training: list[bool]) -> pd.DataFrame:
+    """Training counts of all words and pairs of a block's texts; those that only
+    other texts hold count 0."""
+    every = np.concatenate(words)
+    first = np.cumsum([0] + [len(w) for w in words[:-1]])
+    weigh = np.repeat(training, [len(w) for w in words])
+    # The mark in front of each text is no token of it.
+    token = np.ones(len(every), bool)
+    token[first] = False
+    parts = []
+    for pair, keys in ((False, every[token]), (True, pairs_of(every)[token[1:]])):
+        found, which = np.unique(keys, return_inverse=True)
+        n = np.bincount(which, weigh[token], len(found)).astype(np.int64)
+        parts.append(pd.DataFrame({"pair": pair, "code": found.view(np.int64), "n": n}))
+    return pd.concat(parts)
+
+
+def count_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """:func:`count_block` for every block in a task."""
+    hashes, words, training = Hashes(), {}, {}
     for b in batches:
-        words: Counter = Counter()
-        for t in b["text"]:
-            words.update(tokens_of(t))
-        yield pd.DataFrame({"word": list(words), "gram": None, "n": list(words.values())}).astype({"gram": "Int64"})
-        for _, data, mask in joined_texts(b["text"]):
-            code = data[ORDER - 1 :].astype(np.int64)
-            for back in range(1, ORDER):
-                code |= data[ORDER - 1 - back : len(data) - back].astype(np.int64) << (8 * back)
-            grams, n = np.unique(code[mask[ORDER - 1 :]], return_counts=True)
-            yield pd.DataFrame({"word": None, "gram": pd.array(grams, "Int64"), "n": n})
+        for block, text, train in zip(b["block"], b["text"], b["training"]):
+            codes = np.array([hashes[w] for w in (END, *tokens_of(text))], np.uint64)
+            words.setdefault(block, []).append(codes)
+            training.setdefault(block, []).append(train)
+    hashes.clear()
+    for block in list(words):
+        yield count_block(words.pop(block), training.pop(block)).assign(block=block)
 
 
 class Automaton:
-    """States by context with the probabilities and next states of all bytes."""
-
-    def __init__(self, contexts: list[tuple[int, int, list[tuple[int, int]]]]):
-        """``contexts``: length, context as a number, and counts of next bytes."""
-        contexts = sorted(contexts) or [(0, 0, [])]
-        number = {(k, c): i for i, (k, c, _) in enumerate(contexts)}
-        prob = np.full((len(contexts), 256), 1 / 256, np.float32)
-        self.next = np.zeros((len(contexts), 256), np.int32)
-        for i, (k, c, arcs) in enumerate(contexts):
-            if k:
-                fail = number[k - 1, c & ((1 << 8 * (k - 1)) - 1)]
-                prob[i], self.next[i] = prob[fail], self.next[fail]
-            if arcs:
-                byte, n = np.array(arcs).T
-                backoff = len(arcs) / (n.sum() + len(arcs))
-                prob[i] *= backoff
-                prob[i, byte] += n / (n.sum() + len(arcs))
-            if k < ORDER - 1:
-                # A longer context is entered from the one without its last byte.
-                for b in range(256) if len(arcs) == 0 else byte:
-                    longer = number.get((k + 1, c << 8 | int(b)))
-                    if longer is not None:
-                        self.next[i, b] = longer
-        self.log = np.log10(prob, out=prob)
-
-    def walk(self, data: np.ndarray) -> np.ndarray:
-        """Log-probability of every byte. Long input is walked in lanes side by
-        side; a lane starts ``ORDER - 1`` bytes early, which fixes its state."""
-        early = ORDER - 1
-        lanes = -(-len(data) // LANE)
-        padded = np.concatenate([np.full(early, END[0], np.uint8), data, np.zeros(lanes * LANE - len(data), np.uint8)])
-        columns = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(padded, LANE + early)[::LANE].T)
-        state, out = np.zeros(lanes, np.int64), np.empty((LANE, lanes), np.float32)
-        arcs, log = self.next.ravel(), self.log.ravel()
-        for i, byte in enumerate(columns):
-            arc = state * 256 + byte
-            if i >= early:
-                out[i - early] = log[arc]
-            state = arcs[arc].astype(np.int64)
-        return out.T.ravel()[: len(data)]
-
-    def score(self, texts) -> np.ndarray:
-        """Log10 probability of every text."""
-        parts = []
-        for starts, data, mask in joined_texts(texts):
-            parts.append(np.add.reduceat(np.where(mask, self.walk(data), 0).astype(np.float64), starts))
-        return np.concatenate(parts) if parts else np.empty(0)
-
-
-def train_automaton(grams: DataFrame) -> Automaton:
-    """Build the automaton from ``(gram, n)``. Only the contexts with enough
-    share reach the driver."""
-    total = grams.agg(F.sum("n")).first()[0] or 0
-    lengths = F.explode(F.array(*[F.lit(k) for k in range(ORDER)])).alias("k")
-    context = F.expr("shiftright(gram, 8) & (shiftleft(1L, 8 * k) - 1)").alias("context")
-    arcs = (
-        grams.select("gram", "n", lengths)
-        .groupBy("k", context, F.col("gram").bitwiseAND(F.lit(255)).alias("byte"))
-        .agg(F.sum("n").alias("n"))
-    )
-    states = (
-        arcs.groupBy("k", "context")
-        .agg(F.sum("n").alias("all"), F.collect_list(F.struct("byte", "n")).alias("arcs"))
-        .where(F.col("all") >= max(1, MIN_SHARE * total))
-    )
-    return Automaton([(r["k"], r["context"], [tuple(a) for a in r["arcs"]]) for r in states.toLocalIterator()])
+    """The states and arcs that a block's texts need."""
+
+    def __init__(self, counts: pd.DataFrame, total: int, distinct: int):
+        """``counts``: ``pair, code, total``, and for words how often their state was
+        ``seen`` and how often it was ``followed`` by a word that has an arc."""
+        words, arcs = counts[~counts["pair"].astype(bool)], counts[counts["pair"].astype(bool)]
+
+        def numbers(codes: pd.Series) -> list[int]:
+            return codes.to_numpy(np.int64).view(np.uint64).tolist()
+
+        codes = numbers(words["code"])
+        self.arcs = dict(zip(numbers(arcs["code"]), arcs["total"].tolist()))
+        self.words = dict(zip(codes, words["total"].tolist()))
+        # One more than was seen, so that a new follower is never impossible.
+        self.seen = dict(zip(codes, (words["seen"] + 1).tolist()))
+        self.fail = dict(zip(codes, (1 - words["followed"] / (words["seen"] + 1)).tolist()))
+        self.below = total + 0.1 * (distinct + 1)
+
+    def walk(self, words: list[int]) -> tuple[int, float, float]:
+        """Known tokens, and the log-probabilities without and with context."""
+        known, base, score, state = 0, 0.0, 0.0, END_CODE
+        for w in words:
+            n = self.words.get(w, 0)
+            share = (n + 0.1) / self.below
+            known += n > 0
+            base += log10(share)
+            share *= self.fail.get(state, 1.0)
+            arc = self.arcs.get(state >> SECOND_BITS << SECOND_BITS | w & LOW_BITS)
+            if arc:
+                share += arc / self.seen[state]
+            score += log10(share)
+            state = w
+        return known, base, score
 
 
 def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", folds: int = 10) -> DataFrame:
     """Score every row of ``docs`` with models of the rows whose key's CRC-32
     is not divisible by ``folds``: ``(key, held_out, n_tokens, n_known,
     train_tokens, base_score, score)``."""
-    spark = docs.sparkSession
     fold = F.crc32(F.col(key).cast("string").cast("binary")) % folds
-    train = docs.where(fold != 0).select(F.col(text).alias("text"))
-    counted = train.mapInPandas(count_training, "word binary, gram long, n long").groupBy("word", "gram")
-    counts = stage(counted.agg(F.sum("n").alias("n")), "lm")
-    automaton = spark.sparkContext.broadcast(train_automaton(counts.where("gram is not null").select("gram", "n")))
-    words = counts.where("word is not null").select("word", "n")
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = words.where(F.col("n") >= max(1, COMMON * total))
-    common = spark.sparkContext.broadcast({bytes(r["word"]): r["n"] for r in top.toLocalIterator()})
-    below = float(np.log10(total + 0.1 * (distinct + 1)))
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = common.value
-        value = {w: float(np.log10(n + 0.1)) - below for w, n in known.items()}
-        for b in batches:
-            rows = []
-            for t in b["text"]:
-                tokens = tokens_of(t)
-                rare = [w for w in tokens if w not in known]
-                rows.append((len(tokens), len(tokens) - len(rare), sum(value[w] for w in tokens if w in known), rare))
-            out = pd.DataFrame(rows, columns=["n_tokens", "n_known", "base_score", "rare"])
-            yield pd.concat([b[["id", "held_out"]].reset_index(drop=True), out], axis=1).assign(
-                score=automaton.value.score(b["text"])
-            )
-
-    key_type = docs.schema[key].dataType.simpleString()
-    rows = docs.select(F.col(key).alias("id"), F.coalesce(fold == 0, F.lit(False)).alias("held_out"), F.col(text).alias("text"))
-    scored = rows.mapInPandas(
-        score,
-        f"id {key_type}, held_out boolean, n_tokens long, n_known long, base_score double, rare array<binary>, score double",
-    )
-    scored = stage(scored.withColumn("row", F.monotonically_increasing_id()), "lm")
-    part = F.log10(F.coalesce("n", F.lit(0)) + 0.1) - F.lit(below)
-    rare = (
-        scored.select("row", F.explode("rare").alias("word"))
-        .join(words.where(F.col("n") < max(1, COMMON * total)), "word", "left")
-        .groupBy("row")
-        .agg(F.sum(part).alias("more"), F.count("n").alias("seen"))
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    # Each task's texts are one block, or several if there is much text a task.
+    split = max(1, round(size / max(1, docs.rdd.getNumPartitions()) / BLOCK))
+    rows = docs.select(
+        F.col(key).alias("id"),
+        F.col(text).alias("text"),
+        F.coalesce(fold == 0, F.lit(False)).alias("held_out"),
+        F.coalesce(fold != 0, F.lit(False)).alias("training"),
+        (F.spark_partition_id().cast("long") * split + F.monotonically_increasing_id() % split).alias("block"),
     )
-    return scored.join(rare, "row", "left").select(
-        F.col("id").alias(key),
-        "held_out",
-        "n_tokens",
-        (F.col("n_known") + F.coalesce("seen", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base_score") + F.coalesce("more", F.lit(0.0))).alias("base_score"),
-        "score",
+    rows = stage(rows, "lm")
+    counted = rows.select("block", "text", "training").mapInPandas(count_texts, "pair boolean, code long, n long, block long")
+    everywhere = F.sum("n").over(Window.partitionBy("pair", "code"))
+    first = F.min("block").over(Window.partitionBy("pair", "code")) == F.col("block")
+    counts = counted.withColumn("total", everywhere).withColumn("first", first)
+    counts = stage(counts.where(F.col("total") >= F.when(F.col("pair"), 2).otherwise(1)), "lm")
+    words = counts.where("not pair")
+    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if("first")).first()
+    # Words and pairs alike hold their state in the upper bits.
+    counts = counts.withColumn("state", F.shiftright("code", SECOND_BITS))
+    n_of = {False: F.sum(F.when(~F.col("pair"), F.col("n"))), True: F.sum(F.when(F.col("pair"), F.col("n")))}
+    states = counts.groupBy("state").agg(n_of[False].alias("seen"), F.coalesce(n_of[True], F.lit(0)).alias("followed"))
+    needed = ["block", "pair", "code", "total"]
+    model = counts.where("not pair").join(states, "state").select(*needed, "seen", "followed")
+    model = model.unionByName(counts.where("pair").select(*needed), allowMissingColumns=True)
+
+    def score(texts: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
+        automaton, hashes, out = Automaton(counts, total, distinct), Hashes(), []
+        for t in texts["text"]:
+            codes = [hashes[w] for w in tokens_of(t)]
+            out.append((len(codes), *automaton.walk(codes)))
+        scored = pd.DataFrame(out, columns=["n_tokens", "n_known", "base_score", "score"])
+        return pd.concat([texts[["id", "held_out"]].reset_index(drop=True), scored], axis=1)
+
+    schema = f"id {docs.schema[key].dataType.simpleString()}, held_out boolean, n_tokens long, n_known long, base_score double, score double"
+    scored = rows.select("block", "id", "text", "held_out").groupBy("block").cogroup(model.groupBy("block")).applyInPandas(score, schema)
+    return scored.select(
+        F.col("id").alias(key), "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score"
     )

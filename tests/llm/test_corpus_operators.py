@@ -4,8 +4,10 @@ column names."""
 
 from __future__ import annotations
 
+import math
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -258,21 +260,31 @@ def test_components_match_union_find(spark):
     assert {r.node: r.root for r in got} == {n: r for n, r in root.items() if any(a != b and n in (a, b) for a, b in edges)}
 
 
-def test_language_model_is_a_distribution_and_base_matches(spark, docs):
-    batches = iter([docs.select("text").toPandas()])
-    counts = [c for c in backoff_lm.count_training(batches)]
-    grams = spark.createDataFrame([(int(g), int(n)) for c in counts for g, n in zip(c["gram"], c["n"]) if c["word"].isna().all()], "gram long, n long")
-    automaton = backoff_lm.train_automaton(grams)
-    assert np.allclose((10.0 ** automaton.log).sum(axis=1), 1, atol=1e-3)
-    long = words(9000)
-    state, total = 0, 0.0
-    for byte in backoff_lm.PAD:
-        state = automaton.next[state, byte]
-    for byte in long.encode() + b"\n":
-        total, state = total + automaton.log[state, byte], automaton.next[state, byte]
-    assert automaton.score([long])[0] == pytest.approx(total, rel=1e-4)
-    got = backoff_lm.score_texts(docs).collect()
-    assert len(got) == docs.count() and all(r.score < 0 and r.base_score < 0 for r in got)
+def test_language_model_scores_by_words_before(spark):
+    rng = random.Random(3)
+    texts = [" ".join(rng.choice(["red", "Red", "fish", "blue", "sea", f"w{i % 9}"]) for _ in range(i % 13)) for i in range(300)]
+    rows = [(i, t or None) for i, t in enumerate(texts)] + [(None, "red sea"), (7, texts[7]), (8, "never seen")]
+    tokens = [["\n", *(t or "").lower().split(), "\n"] for _, t in rows]
+    train = [t for t, (i, _) in zip(tokens, rows) if i is not None and zlib.crc32(str(i).encode()) % 10]
+    words, pairs = Counter(w for t in train for w in t[1:]), Counter(p for t in train for p in zip(t, t[1:]))
+    arcs = {p: n for p, n in pairs.items() if n > 1}
+    below = words.total() + 0.1 * (len(words) + 1)
+
+    def share(before, word):
+        fail = 1 - sum(n for (b, _), n in arcs.items() if b == before) / (words[before] + 1)
+        return arcs.get((before, word), 0) / (words[before] + 1) + fail * (words[word] + 0.1) / below
+
+    for before in ("red", "w3", "\n", "never"):
+        assert sum(share(before, w) for w in [*words, "unknown"]) == pytest.approx(1)
+    got = backoff_lm.score_texts(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    wanted = Counter((i, round(sum(math.log10(share(*p)) for p in zip(t, t[1:])), 6)) for (i, _), t in zip(rows, tokens))
+    assert Counter((r.doc_id, round(r.score, 6)) for r in got) == wanted
+
+
+def test_language_model_beats_single_words_on_new_texts(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
+    held = backoff_lm.score_texts(docs).where("held_out").selectExpr("sum(score)", "sum(base_score)").first()
+    assert held[0] > 0.98 * held[1]
 
 
 def test_templates_recur_across_documents(spark):
