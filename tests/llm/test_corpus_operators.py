@@ -281,6 +281,22 @@ def test_language_model_scores_by_words_before(spark):
     assert Counter((r.doc_id, round(r.score, 6)) for r in got) == wanted
 
 
+def test_language_model_counts_in_parts_of_even_size(spark, monkeypatch):
+    rng = random.Random(4)
+    rows = [(i, " ".join(rng.choice(["the", f"w{rng.randrange(40)}"]) for _ in range(i % 30))) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    whole = backoff_lm.score_texts(docs).collect()
+    monkeypatch.setattr(backoff_lm, "BLOCK", 1000)
+    parts = {r.doc_id: r for r in backoff_lm.score_texts(docs).collect()}
+    assert len(parts) == len(whole) == 300
+    for r in whole:
+        assert parts[r.doc_id][:5] == r[:5] and parts[r.doc_id][5:] == pytest.approx(r[5:])
+    # The followers of one frequent word are not counted in one place.
+    codes, _ = backoff_lm.token_codes(pa.chunked_array([[" ".join(f"the w{i}" for i in range(8000))]]))
+    sizes = [len(part) for (part,) in backoff_lm.split(np.unique(backoff_lm.pairs_of(codes)[1::2]), 8)]
+    assert len(sizes) == 8 and max(sizes) < 1.3 * min(sizes)
+
+
 def test_language_model_beats_single_words_on_new_texts(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     held = backoff_lm.score_texts(docs).where("held_out").selectExpr("sum(score)", "sum(base_score)").first()
