@@ -24,6 +24,9 @@ from brewlake.functions.geo import EARTH_RADIUS_KM, haversine_km
 _OFFSETS = [list(o) for o in product((-1, 0, 1), repeat=3)]
 # A cell and one of every two opposite neighbours: enough for unordered pairs.
 _HALF_OFFSETS = [o for o in _OFFSETS if o >= [0, 0, 0]]
+# What lies within half a cell of a point is in eight cells, of which the first
+# holds the point moved down by half a cell.
+_CORNERS = [list(o) for o in product((0, 1), repeat=3)]
 
 
 def chord_for_km(km: float) -> float:
@@ -43,16 +46,17 @@ def with_unit_vector(df: DataFrame, lat: str = "latitude", lon: str = "longitude
     )
 
 
-def with_cell(df: DataFrame, size: float) -> DataFrame:
-    """Adds ``__cx, __cy, __cz``: the point's cell at cell size ``size``."""
-    return df.withColumns({f"__c{a}": F.floor(F.col(f"__{a}") / F.lit(size)).cast("long") for a in "xyz"})
+def with_cell(df: DataFrame, size: float, down: float = 0.0) -> DataFrame:
+    """Adds ``__cx, __cy, __cz``: the cell at cell size ``size`` of the point
+    moved ``down`` in every coordinate."""
+    return df.withColumns({f"__c{a}": F.floor((F.col(f"__{a}") - F.lit(down)) / F.lit(size)).cast("long") for a in "xyz"})
 
 
-def with_neighbour_cells(df: DataFrame, size: float, offsets: list[list[int]]) -> DataFrame:
+def with_neighbour_cells(df: DataFrame, size: float, offsets: list[list[int]], down: float = 0.0) -> DataFrame:
     """One row per cell at ``offsets`` from the point's own in ``__cx, __cy,
     __cz``; ``__home`` marks its own."""
     offsets = F.array(*[F.array(*[F.lit(v) for v in o]) for o in offsets])
-    base = with_cell(df, size)
+    base = with_cell(df, size, down)
     return (
         base.withColumn("__off", F.explode(offsets))
         .withColumn("__home", F.col("__off") == F.array(F.lit(0), F.lit(0), F.lit(0)))
@@ -62,13 +66,14 @@ def with_neighbour_cells(df: DataFrame, size: float, offsets: list[list[int]]) -
 
 
 def candidate_pairs(
-    probe: DataFrame, build: DataFrame, size: float, offsets: list[list[int]] = _OFFSETS
+    probe: DataFrame, build: DataFrame, size: float, offsets: list[list[int]] = _OFFSETS, down: float = 0.0
 ) -> DataFrame:
     """All (probe, build) pairs whose cells lie at ``offsets`` (default: are
     neighbours) at ``size``, with their great-circle distance ``distance_km``
-    and whether they share a cell (``same_cell``). Both inputs carry ``id``,
+    and whether they share a cell (``same_cell``); the offsets count from the cell
+    of the probe moved ``down``. Both inputs carry ``id``,
     ``latitude``, ``longitude`` and the unit vector."""
-    p = with_neighbour_cells(probe, size, offsets).select(
+    p = with_neighbour_cells(probe, size, offsets, down).select(
         F.col("id").alias("probe_id"),
         F.col("latitude").alias("__plat"),
         F.col("longitude").alias("__plon"),
@@ -119,8 +124,9 @@ def nearest_neighbours(points: DataFrame, start_km: float = 0.001, growth: float
     (distance 0, the smallest other id), so a crowded location never
     produces all its pairs. The rest search cells that grow by ``growth``
     per round starting from ``start_km``; a point is settled in the first
-    round whose cell size exceeds the chord to its best candidate, because
-    every closer point must then lie in its neighbourhood. Starting from
+    round whose reach, half a cell, exceeds the chord to its best candidate,
+    because every closer point must then lie in the cells searched. Candidates
+    out of reach are dropped where they are found. Starting from
     cells of about a metre keeps a dense cluster of distinct points from
     comparing all its members at once: they settle in early rounds, while
     the few points still unsettled at a coarse round are far apart from each
@@ -155,7 +161,9 @@ def nearest_neighbours(points: DataFrame, start_km: float = 0.001, growth: float
     size = chord_for_km(start_km)
     while True:
         final = size >= 2.0
-        cand = candidate_pairs(pending, build, size).where(F.col("probe_id") != F.col("other_id"))
+        cand = candidate_pairs(pending, build, 2 * size, _CORNERS, size).where(F.col("probe_id") != F.col("other_id"))
+        if not final:
+            cand = cand.where(chord_of_km(F.col("distance_km")) <= F.lit(size * (1 + 1e-7)))
         least = F.min("distance_km").over(Window.partitionBy("probe_id"))
         near = (
             cand.withColumn("__d", least)

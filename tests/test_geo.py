@@ -8,8 +8,10 @@ import random
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from brewlake.functions.geo import EARTH_RADIUS_KM
+from brewlake.functions.geo import EARTH_RADIUS_KM, haversine_km
+from brewlake.operators import spatial
 from brewlake.operators.spatial import nearest_neighbours, pairs_within
 from brewlake.plans.geo import regional_clusters
 
@@ -88,3 +90,18 @@ def test_nearest_matches_brute_force_on_random_points(spark, coords):
         ties = sorted(q for d, q in others if d <= best * (1 + 1e-9) + 1e-12)
         assert got[p[0]][0] == ties[0]
         assert abs(got[p[0]][1] - best) < 1e-6
+
+
+def test_eight_cells_hold_all_within_reach(spark):
+    rng = random.Random(2)
+    rows = [(str(i), 10 + rng.randrange(12) * 0.25, rng.randrange(12) * 0.25) for i in range(80)]
+    points = spatial.with_unit_vector(spark.createDataFrame(rows, "id string, latitude double, longitude double"))
+    km = 60.0
+    reach = spatial.chord_for_km(km) * (1 + 1e-6)
+    found = spatial.candidate_pairs(points, points, 2 * reach, spatial._CORNERS, reach).where(F.col("distance_km") <= km)
+    every = points.alias("a").crossJoin(points.alias("b")).where(
+        haversine_km(F.col("a.latitude"), F.col("a.longitude"), F.col("b.latitude"), F.col("b.longitude")) <= km
+    )
+    assert sorted(map(tuple, found.select("probe_id", "other_id").collect())) == sorted(map(tuple, every.select("a.id", "b.id").collect()))
+    # Each point is looked up in 8 cells, not in all 27 around its own.
+    assert spatial.with_neighbour_cells(points, 2 * reach, spatial._CORNERS, reach).count() == 8 * len(rows)
