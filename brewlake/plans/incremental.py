@@ -5,8 +5,9 @@ The merge state is the raw winning row per raw id (the values the
 newest-row rule compares, including the tie-break columns), kept with
 :class:`brewlake.sources.keyed.KeyedSnapshots`: applying a load commits only
 that load's newest row per id as a delta, without reading the state, so a
-load costs in proportion to its own size, and deltas are folded into a base
-every ``compact_every`` loads. A late row with an older stamp never replaces
+load costs in proportion to its own size. The deltas of several loads are written
+at once and committed one by one, in order. They are folded into a base when there
+are as many as the base holds, so folding costs in proportion to the loads. A late row with an older stamp never replaces
 a newer one, and a load applied twice changes nothing. The landing files of
 applied loads are recorded, so a later run takes exactly the files that are new,
 also those of earlier days.
@@ -18,6 +19,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -38,6 +40,7 @@ from brewlake.sources.tables import TableSpec, read_layer, write_partitioned
 LOAD_TAG = "load-"
 UNDATED = "undated"
 NUMBER_WIDTH = 12
+LOADS_AT_ONCE = 8
 
 
 def merge_state(root: str) -> KeyedSnapshots:
@@ -78,8 +81,12 @@ def pending_loads(raw: DataFrame) -> list[str]:
 def next_tag(last: str | None, day: str) -> str:
     """A tag for ``day`` with the next running number, so that it sorts after the
     last committed one whatever their days."""
-    number = int(last[len(LOAD_TAG) :][:NUMBER_WIDTH]) + 1 if last else 1
-    return f"{LOAD_TAG}{number:0{NUMBER_WIDTH}d}-{day}"
+    return f"{LOAD_TAG}{load_number(last) + 1:0{NUMBER_WIDTH}d}-{day}"
+
+
+def load_number(tag: str | None) -> int:
+    """The running number in a load's tag, 0 without a tag."""
+    return int(tag[len(LOAD_TAG) :][:NUMBER_WIDTH]) if tag else 0
 
 
 def stage_by_load(raw: DataFrame, path: str) -> DataFrame:
@@ -108,29 +115,41 @@ def apply_loads(
     compact_every: int = 30,
 ) -> list[str]:
     """Merge the not yet applied loads of ``raw`` one at a time, committing
-    each as a delta, and compact every ``compact_every`` deltas. Returns the
-    days applied in this call. The landing files of applied loads are recorded
-    with each compaction and at the end; a run that stops in between applies
-    the loads since then again, which changes nothing."""
+    each as a delta. Deltas are folded into the base when there are ``compact_every``
+    and as many as the base holds, at the latest at eight times ``compact_every``.
+    Returns the days applied in this call. The landing files of applied loads are
+    recorded every ``compact_every`` loads and at the end; a run that stops in
+    between applies the loads since then again, which changes nothing."""
     raw = not_applied(spark, raw, state)
     applied, recorded = [], 0
     open_count = len(state.open_deltas(spark))
     last = max(state.tags(spark), default=None)
+    folded = load_number(state.base_version(spark)[1])
 
     def record(days: list[str]) -> None:
         if days:
             files = reduce(DataFrame.unionAll, [_rows_of(raw, d).select("ingest_file_name") for d in days])
             files.distinct().write.mode("append").parquet(f"{state.root}/applied_files")
 
-    for day in pending_loads(raw)[:max_loads]:
-        last = next_tag(last, day)
-        state.commit(_rows_of(raw, day), last)
-        applied.append(day)
-        open_count += 1
-        if open_count >= compact_every:
-            state.compact(spark)
-            record(applied[recorded:])
-            open_count, recorded = 0, len(applied)
+    days = pending_loads(raw)[:max_loads]
+    tags = []
+    for day in days:
+        tags.append(last := next_tag(last, day))
+    pool = ThreadPoolExecutor(LOADS_AT_ONCE)
+    try:
+        written = pool.map(lambda day, tag: state.prepare(_rows_of(raw, day), tag), days, tags)
+        for day, tag, commit in zip(days, tags, written):
+            commit()
+            applied.append(day)
+            open_count += 1
+            if open_count >= max(compact_every, min(folded, 8 * compact_every)):
+                state.compact(spark)
+                open_count, folded = 0, load_number(tag)
+            if len(applied) - recorded >= compact_every:
+                record(applied[recorded:])
+                recorded = len(applied)
+    finally:
+        pool.shutdown(cancel_futures=True)
     record(applied[recorded:])
     return applied
 

@@ -13,7 +13,7 @@ stay cheap; a commit costs in proportion to its own rows, not to the table.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -25,6 +25,7 @@ from brewlake.sources.tables import (
     read_versions,
     version_tag,
     write_replace_schema,
+    write_uncommitted,
 )
 
 BASE_PREFIX = "upto-"
@@ -81,7 +82,12 @@ class KeyedSnapshots:
     def commit(self, rows: DataFrame, tag: str) -> None:
         """Store ``rows`` (reduced to their newest row per key) as the delta
         tagged ``tag``."""
-        write_replace_schema(self.newest(rows), self.deltas, tag=tag)
+        self.prepare(rows, tag)()
+
+    def prepare(self, rows: DataFrame, tag: str) -> Callable[[], None]:
+        """Write the delta tagged ``tag``; it counts once the returned function
+        is called."""
+        return write_uncommitted(self.newest(rows), self.deltas, tag)
 
     def current(self, spark: SparkSession, before: str | None = None) -> DataFrame | None:
         """The table as of all commits (or those tagged before ``before``,

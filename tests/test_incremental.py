@@ -53,6 +53,26 @@ def test_resume_reapply_and_compaction(spark, data_root):
     assert _rows(got) == _rows(L.silver(raw, at=AT))
 
 
+def test_folding_grows_in_steps_and_commits_stay_in_order(spark, tmp_path, monkeypatch):
+    # Made-up loads for the test: one listing changes on each of 14 days.
+    at = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
+    rows = [
+        {f.name: None for f in S.RAW_SCHEMA}
+        | {"id": "a", "name": f"n{d}", "DT_CREATED": at + dt.timedelta(days=d), "ingest_file_name": f"load_date=2024-05-{d:02d}/a"}
+        for d in range(1, 15)
+    ]
+    state = I.merge_state(str(tmp_path / "state"))
+    folds = []
+    compact = state.compact
+    monkeypatch.setattr(state, "compact", lambda s: (folds.append([t[-2:] for _, t in state.open_deltas(s)]), compact(s)))
+    staged = I.stage_by_load(spark.createDataFrame(rows, S.RAW_SCHEMA), str(tmp_path / "staged"))
+    assert len(I.apply_loads(spark, staged, state, compact_every=2)) == 14
+    days = [f"{d:02d}" for d in range(1, 15)]
+    assert folds == [days[:2], days[2:4], days[4:8]]
+    assert [t[-2:] for _, t in state.open_deltas(spark)] == days[8:]
+    assert [r["name"] for r in state.current(spark).collect()] == ["n14"]
+
+
 def test_job_runs_again_and_takes_late_loads(spark, tmp_path):
     # Made-up loads: day 2 and a second file of day 3 arrive after day 3; one file names no day.
     def rows(names):
