@@ -152,6 +152,13 @@ def merge_loads(spark: SparkSession, loads: DataFrame, root: str, at: _dt.dateti
     write_replace_schema(listed, _partitions(root), tag=merge)
 
 
+def waiting_rows(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """Raw rows from landing files that no merge held. The names of those files are
+    few, so they go to the rows and not the other way round."""
+    merged = F.broadcast(_of_merges(spark, root, "files", "ingest_file_name string"))
+    return raw_listings(spark, folder).join(merged, "ingest_file_name", "left_anti").select(RAW_COLUMNS)
+
+
 def merge_touched_partitions(
     spark: SparkSession, folder: str, root: str | None = None, at: _dt.datetime | None = RUN_AT, loads_per_merge: int = 100
 ) -> DataFrame:
@@ -159,9 +166,7 @@ def merge_touched_partitions(
     fresh folder under the shared checkpoint folder) doesn't hold yet, and return
     what each load changed in which partition."""
     root = (root or work_dir(spark, "touched-partitions")).rstrip("/")
-    merged = _of_merges(spark, root, "files", "ingest_file_name string").distinct()
-    waiting = raw_listings(spark, folder).join(merged, "ingest_file_name", "left_anti").select(RAW_COLUMNS)
-    staged = stage_by_load(waiting, f"{root}/loads/{uuid.uuid4().hex}")
+    staged = stage_by_load(waiting_rows(spark, folder, root), f"{root}/loads/{uuid.uuid4().hex}")
     days = pending_loads(staged)
     for i in range(0, len(days), loads_per_merge):
         merge_loads(spark, staged.where(F.col("load_day").isin(days[i : i + loads_per_merge])), root, at)

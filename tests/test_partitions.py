@@ -62,6 +62,14 @@ def test_other_partitions_keep_their_files(spark, tmp_path):
     assert P.read_silver(spark, root, "COUNTRY_NAME = 'Peru'").count() == 4
 
 
+def test_waiting_rows_are_not_shuffled(spark, tmp_path, capsys):
+    folder, root = str(tmp_path / "in"), str(tmp_path / "out")
+    write(spark, folder, [listing(1, id="a")])
+    waiting = P.waiting_rows(spark, folder, root)
+    waiting.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out and waiting.count() == 1
+
+
 def test_a_merge_that_stopped_is_done_again(spark, tmp_path, monkeypatch):
     folder, root = str(tmp_path / "in"), str(tmp_path / "out")
     write(spark, folder, [listing(1, id="a", name="x")])
